@@ -38,7 +38,7 @@ def parse_strict_time(text: Column | str) -> Column:
 def parse_date(text: Column | str) -> Column:
     """Date from exactly 'yyyy-MM-dd'; else NULL."""
     text = _col(text)
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, F.lit("yyyy-MM-dd")))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def int_key(text: Column | str) -> Column:

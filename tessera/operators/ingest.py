@@ -75,3 +75,48 @@ BRONZE_STREAMS = {
     schemas.API_LOGS_TOPIC: ("bronze_api_logs", ingest_api_logs),
     schemas.USER_POSTS_TOPIC: ("bronze_user_posts", ingest_user_posts),
 }
+
+
+# Reference SQL (DuckDB) for each decoder over the topic_records table. Field
+# kinds: text, int, double, bool, time ('yyyy-MM-dd HH:mm:ss', 'T' or fraction
+# allowed) and date ('yyyy-MM-dd').
+_FIELD_SQL = {
+    "text": "json_extract_string(j, '$.{f}')",
+    "int": "case when json_type(j, '$.{f}') in ('BIGINT', 'UBIGINT') "
+           "then try_cast(json_extract(j, '$.{f}') as integer) end",
+    "double": "case when json_type(j, '$.{f}') in ('DOUBLE', 'BIGINT', 'UBIGINT') "
+              "then json_extract(j, '$.{f}')::double end",
+    "bool": "case when json_type(j, '$.{f}') = 'BOOLEAN' then json_extract(j, '$.{f}')::boolean end",
+    "time": "case when regexp_full_match(json_extract_string(j, '$.{f}'), "
+            "'\\d{{4}}-\\d{{2}}-\\d{{2}}[ T]\\d{{2}}:\\d{{2}}:\\d{{2}}(\\.\\d+)?') "
+            "then timezone('UTC', try_cast(replace(json_extract_string(j, '$.{f}'), 'T', ' ') as timestamp)) end",
+    "date": "case when regexp_full_match(json_extract_string(j, '$.{f}'), '\\d{{4}}-\\d{{2}}-\\d{{2}}') "
+            "then try_cast(json_extract_string(j, '$.{f}') as date) end",
+}
+
+
+def decoder_sql(topic: str, fields: list[tuple[str, str]]) -> str:
+    """DuckDB SQL decoding ``topic`` records into ``fields`` (name, kind)."""
+    cols = ",\n       ".join(_FIELD_SQL[kind].format(f=name) + f" as {name}" for name, kind in fields)
+    return (
+        "with r as (select try_cast(decode(value) as json) as j0 from topic_records "
+        f"where topic = '{topic}'),\n"
+        "f as (select case when json_type(j0) = 'OBJECT' then j0 end as j from r)\n"
+        f"select {cols}\nfrom f"
+    )
+
+
+USER_EVENTS_SQL = decoder_sql(schemas.USER_EVENTS_TOPIC, [
+    ("event_id", "text"), ("user_id", "text"), ("event_type", "text"), ("product_id", "text"),
+    ("event_timestamp", "time")])
+WEATHER_SQL = decoder_sql(schemas.WEATHER_TOPIC, [
+    ("location_id", "text"), ("weather_condition", "text"), ("temperature", "double"), ("wind_speed", "double"),
+    ("data_delay_hours", "int"), ("observation_time", "time")])
+PRODUCTS_SQL = decoder_sql(schemas.PRODUCTS_TOPIC, [
+    ("product_id", "int"), ("title", "text"), ("price", "double"), ("category", "text"),
+    ("rating_score", "double"), ("rating_count", "int"), ("ingestion_date", "date")])
+API_LOGS_SQL = decoder_sql(schemas.API_LOGS_TOPIC, [
+    ("log_id", "text"), ("api_source", "text"), ("response_time_ms", "int"), ("success_flag", "bool"),
+    ("call_timestamp", "time")])
+USER_POSTS_SQL = decoder_sql(schemas.USER_POSTS_TOPIC, [
+    ("post_id", "int"), ("user_id", "int"), ("title", "text"), ("created_timestamp", "time")])
