@@ -26,6 +26,22 @@ def conform(df: DataFrame, schema: StructType) -> DataFrame:
     return df.select(*cols)
 
 
+def overwrite_partitions(df: DataFrame, path: str, by: list[str], fmt: str = "parquet") -> None:
+    """Replace only the partitions of ``path`` (keyed by ``by``) that ``df`` has rows for.
+
+    Dynamic partition overwrite: other partitions are left as they are, so a
+    recomputation of some dates (or a retried batch) replaces exactly its own
+    output. A partition for which ``df`` has no rows is not touched.
+    """
+    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .partitionBy(*by).format(fmt).save(path))
+
+
+def preview_table(df: DataFrame, n: int = 10, order_by: list[str] | None = None) -> DataFrame:
+    """The first ``n`` rows; repeatable when ``order_by`` is given (a top-n sort, not a full sort)."""
+    return (df.orderBy(*order_by) if order_by else df).limit(n)
+
+
 class Lakehouse:
     """A database of tables stored under ``root``."""
 

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from tessera.catalog import overwrite_partitions
 from tessera.functions import utc_date
 from tessera.operators import silver
 from tessera.streaming.sinks import stream_foreach_batch
@@ -39,8 +40,7 @@ def _read_optional(spark: SparkSession, path: str) -> DataFrame | None:
 
 
 def _overwrite_partition(df: DataFrame, path: str, partition_by: list[str]) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*partition_by).parquet(path))
+    overwrite_partitions(df, path, partition_by)
 
 
 def first_arrivals(batch: DataFrame) -> DataFrame:
