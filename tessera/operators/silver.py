@@ -29,7 +29,7 @@ def user_behavior(events: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("unique_products_viewed"),
         F.max("event_timestamp").alias("_last_ts"),
     )
-    return _behavior_columns(agg)
+    return behavior_columns(agg)
 
 
 def approx_user_behavior(events: DataFrame, rsd: float = 0.025) -> DataFrame:
@@ -44,10 +44,10 @@ def approx_user_behavior(events: DataFrame, rsd: float = 0.025) -> DataFrame:
         F.approx_count_distinct("product_id", rsd).alias("unique_products_viewed"),
         F.max("event_timestamp").alias("_last_ts"),
     )
-    return _behavior_columns(agg)
+    return behavior_columns(agg)
 
 
-def _behavior_columns(agg: DataFrame) -> DataFrame:
+def behavior_columns(agg: DataFrame) -> DataFrame:
     return agg.select(
         "user_id",
         F.col("total_events").cast("bigint").alias("total_events"),

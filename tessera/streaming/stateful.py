@@ -106,7 +106,7 @@ def behavior_from_partials(partials: DataFrame) -> DataFrame:
         F.count_distinct("product_id").alias("unique_products_viewed"),
         F.max("last_ts").alias("_last_ts"),
     )
-    return silver._behavior_columns(agg)
+    return silver.behavior_columns(agg)
 
 
 def start_api_performance_stream(logs: DataFrame, output: str, checkpoint: str,
