@@ -518,3 +518,44 @@ with c as (
 )
 select check_name, s::bigint as source_value, t::bigint as target_value, s = t as matches from c
 """
+
+CHECK_PRODUCT_ANALYTICS_SQL = """
+with c as (
+  select case when regexp_full_match(product_id, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*') then
+           try_cast(case when regexp_extract(product_id, '^\\s*([+-]?\\d*)', 1) in ('', '+', '-') then '0'
+                         else regexp_extract(product_id, '^\\s*([+-]?\\d*)', 1) end as integer) end as pk,
+         event_type
+  from bronze_user_events where event_type in ('view', 'purchase')
+), g as (
+  select pk, count(*) filter (where event_type = 'view') as v, count(*) filter (where event_type = 'purchase') as p
+  from c where pk is not null group by pk
+), a as (
+  select coalesce(g.v, 0) as v, coalesce(g.p, 0) as p,
+         coalesce(coalesce(g.p, 0)::double / nullif(coalesce(g.v, 0), 0), 0.0) as r
+  from bronze_products pr left join g on pr.product_id = g.pk
+)
+select 'silver_product_analytics_conversion_rate' as rule_name,
+       count(*) filter (where r < 0 or r > 1)::bigint as violations,
+       count(*) filter (where r < 0 or r > 1) = 0 as passed from a
+union all
+select 'silver_product_analytics_logic', count(*) filter (where v < p)::bigint,
+       count(*) filter (where v < p) = 0 from a
+"""
+
+VALIDATE_EXPECTATIONS_SQL = """
+with b as (
+  select user_id, count(*) as n, case when count(*) < 10 then 'new' else 'engaged' end as seg
+  from bronze_user_events group by user_id
+), e as (
+  select 'row_count_at_least_1' as expectation, case when count(*) >= 1 then 0 else 1 end::bigint as unexpected_count
+  from b
+  union all select 'user_id_exists', 0::bigint
+  union all select 'user_id_not_null', count(*) filter (where user_id is null)::bigint from b
+  union all select 'total_events_at_least_1', count(*) filter (where n < 1)::bigint from b
+  union all select 'user_segment_in_set', count(*) filter (where seg not in ('new', 'engaged'))::bigint from b
+)
+select expectation, unexpected_count, unexpected_count = 0 as passed from e
+union all
+select 'suite', count(*) filter (where unexpected_count > 0)::bigint,
+       (5 - count(*) filter (where unexpected_count > 0)) / 5.0 >= 0.70 from e
+"""

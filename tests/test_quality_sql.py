@@ -17,6 +17,8 @@ CASES = [
     (q.run_flag_outliers, quality.FLAG_OUTLIERS_SQL),
     (q.run_audit_report, quality.AUDIT_REPORT_SQL),
     (q.run_reconcile_layers, quality.RECONCILE_LAYERS_SQL),
+    (q.run_check_product_analytics, quality.CHECK_PRODUCT_ANALYTICS_SQL),
+    (q.run_validate_expectations, quality.VALIDATE_EXPECTATIONS_SQL),
 ]
 
 
