@@ -11,12 +11,13 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# Patterns end in \z (end of text); Java's $ would also accept a trailing newline.
 # 'yyyy-MM-dd HH:mm:ss', with 'T' or a space between date and time and an
 # optional fraction of a second.
-_LOOSE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?$"
-_STRICT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}$"
+_LOOSE_TIME = r"^\d{4}-\d{2}-\d{2}[ T]\d{2}:\d{2}:\d{2}(\.\d+)?\z"
+_STRICT_TIME = r"^\d{4}-\d{2}-\d{2} \d{2}:\d{2}:\d{2}\z"
 # A decimal number with optional sign and optional fraction, padded by white space.
-_DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*$"
+_DECIMAL_TEXT = r"^\s*[+-]?(\d+(\.\d*)?|\.\d+)\s*\z"
 
 
 def _col(c: Column | str) -> Column:
@@ -38,7 +39,7 @@ def parse_strict_time(text: Column | str) -> Column:
 def parse_date(text: Column | str) -> Column:
     """Date from exactly 'yyyy-MM-dd'; else NULL."""
     text = _col(text)
-    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}$"), F.try_to_date(text, "yyyy-MM-dd"))
+    return F.when(text.rlike(r"^\d{4}-\d{2}-\d{2}\z"), F.try_to_date(text, "yyyy-MM-dd"))
 
 
 def int_key(text: Column | str) -> Column:

@@ -159,13 +159,13 @@ def check_schema(spark: SparkSession, actual: dict[str, StructType], declared: d
 
 def _id_in_range(col: str, low: int, high: int) -> Column:
     c = F.col(col)
-    return c.rlike(r"^[0-9]+$") & c.try_cast("decimal(38,0)").between(low, high)
+    return c.rlike(r"^[0-9]+\z") & c.try_cast("decimal(38,0)").between(low, high)
 
 
 def check_event_formats(events: DataFrame, target: float = 0.999) -> DataFrame:
     """Share of click-stream rows meeting each format rule, against ``target``."""
     rules = {
-        "event_id_format": F.col("event_id").rlike(r"^evt_[0-9]{5}$"),
+        "event_id_format": F.col("event_id").rlike(r"^evt_[0-9]{5}\z"),
         "event_time_present": F.col("event_timestamp").isNotNull(),
         "user_id_range": _id_in_range("user_id", 1, 1000),
         "product_id_range": _id_in_range("product_id", 1, 1000),

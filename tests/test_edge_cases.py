@@ -234,3 +234,16 @@ def test_expectation_suite_threshold(spark):
     suite = lambda df: {r["expectation"]: r for r in quality.validate_expectations(df).collect()}["suite"]
     assert suite(four)["passed"] and suite(four)["unexpected_count"] == 1
     assert not suite(three)["passed"] and suite(three)["unexpected_count"] == 2
+
+
+def test_trailing_newline_is_not_a_time_or_number(spark):
+    from tessera.functions import int_key, parse_loose_time, parse_strict_time
+    df = spark.createDataFrame([("2025-06-01 10:00:00\n", "12\n", "7 ")], "t string, k string, j string")
+    r = df.select(parse_loose_time("t").alias("a"), parse_strict_time("t").alias("b"),
+                  int_key("k").alias("c"), int_key("j").alias("d")).first()
+    assert (r["a"], r["b"], r["c"], r["d"]) == (None, None, 12, 7)
+
+
+def test_missing_bronze_location_reads_empty(spark, tmp_path):
+    from tessera.streaming.ingest import read_bronze
+    assert read_bronze(spark, str(tmp_path / "never_written"), schemas.BRONZE["bronze_user_posts"]).count() == 0
