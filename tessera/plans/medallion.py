@@ -88,27 +88,33 @@ def medallion_refresh(bronze: dict[str, DataFrame], lakehouse: Lakehouse, run_ti
 # ---- runnable jobs -------------------------------------------------------------------------
 
 def run_user_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per-user event count, distinct products, last active date and segment from the click stream."""
     return silver.user_behavior(load(spark, source_dir, "bronze_user_events"))
 
 
 def run_approx_user_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The per-user summary with a sketch-based distinct product count, for very large streams."""
     return silver.approx_user_behavior(load(spark, source_dir, "bronze_user_events"))
 
 
 def run_approx_daily_active_users(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Approximate distinct active users per event date, merged from sketches."""
     return silver.approx_daily_active_users(load(spark, source_dir, "bronze_user_events"))
 
 
 def run_product_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Views, purchases and conversion rate for every product snapshot row."""
     return silver.product_analytics(load(spark, source_dir, "bronze_products"),
                                     load(spark, source_dir, "bronze_user_events"))
 
 
 def run_weather_impact(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily weather summary per delivery location with temperature band and impact score."""
     return silver.weather_impact(load(spark, source_dir, "bronze_weather_data"))
 
 
 def run_api_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily calls, latency, success rate, errors and a Good/Poor grade per API source."""
     return silver.api_performance(load(spark, source_dir, "bronze_api_logs"))
 
 
@@ -123,22 +129,27 @@ def run_api_performance_graded(spark: SparkSession, source_dir: str) -> DataFram
 
 
 def run_product_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Popularity, last update, price tier and rating band per product snapshot group."""
     return silver.product_performance(load(spark, source_dir, "bronze_products"))
 
 
 def run_customer_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customer tier and churn risk per user, with placeholder order values."""
     return gold.customer_analytics(run_user_behavior(spark, source_dir), CUSTOMER_AS_OF)
 
 
 def run_daily_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Daily business summary from API call volume and weather impact."""
     return gold.daily_summary(run_api_performance(spark, source_dir), run_weather_impact(spark, source_dir))
 
 
 def run_product_ranking(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Global rank of product rows by views and by conversion rate, with a recommended action."""
     return gold.product_ranking(run_product_analytics(spark, source_dir))
 
 
 def run_weather_correlation(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Weather mart: band, impact percentage and optimal-weather score per location and day."""
     return gold.weather_correlation(run_weather_impact(spark, source_dir))
 
 
@@ -156,14 +167,17 @@ def run_executive_dashboard(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_bronze_to_silver(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild the five silver tables from bronze; rows written per table."""
     return bronze_to_silver(bronze_frames(spark, source_dir), Lakehouse(spark), utc_datetime(RUN_TIME))
 
 
 def run_silver_to_gold(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rebuild silver, then the five gold marts from the silver tables; rows written per gold table."""
     lakehouse = Lakehouse(spark)
     bronze_to_silver(bronze_frames(spark, source_dir), lakehouse, utc_datetime(RUN_TIME))
     return silver_to_gold(lakehouse, utc_datetime(RUN_TIME))
 
 
 def run_medallion_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The whole batch refresh, bronze to silver to gold; rows written per table."""
     return medallion_refresh(bronze_frames(spark, source_dir), Lakehouse(spark), utc_datetime(RUN_TIME))

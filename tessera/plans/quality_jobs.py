@@ -67,22 +67,27 @@ def run_quality_check_run(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_check_tables_populated(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Run the refresh, then check that every bronze, silver and gold table holds rows."""
     return _population(spark, source_dir, _refreshed(spark, source_dir))
 
 
 def run_check_user_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule checks on the user summary: no NULL user ids, no non-positive counts."""
     return quality.check_user_behavior(silver.user_behavior(load(spark, source_dir, "bronze_user_events")))
 
 
 def run_check_product_analytics(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Rule checks on product analytics: rate within [0, 1], views not below purchases."""
     return quality.check_product_analytics(medallion.run_product_analytics(spark, source_dir))
 
 
 def run_validate_expectations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Expectation suite on the user summary; passes at 70 percent of expectations."""
     return quality.validate_expectations(silver.user_behavior(load(spark, source_dir, "bronze_user_events")))
 
 
 def run_quality_summary(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One-row summary of a quality run: checks, passes, failures, critical failures, status."""
     results = check_results(spark, source_dir)
     return quality.quality_summary(results.filter(F.col("layer") != "validation"))
 
@@ -97,27 +102,33 @@ def run_audit_records(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_audit_report(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Checks performed and passed per layer, from the audit trail."""
     return quality.audit_report(load(spark, source_dir, "quality_audit_log"))
 
 
 def run_check_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each bronze table's columns and types against its declared schema."""
     actual = {name: load(spark, source_dir, name).schema for name in schemas.BRONZE}
     return quality.check_schema(spark, actual, schemas.BRONZE)
 
 
 def run_check_event_formats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Share of click-stream rows meeting each format rule, against a 99.9 percent target."""
     return quality.check_event_formats(load(spark, source_dir, "bronze_user_events"))
 
 
 def run_check_completeness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """NULL share per click-stream column against its limit, plus an overall share."""
     return quality.check_completeness(load(spark, source_dir, "bronze_user_events"))
 
 
 def run_check_timeliness(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ingestion delay of the click stream: mean, maximum, late share and future events."""
     return quality.check_timeliness(load(spark, source_dir, "bronze_user_events"))
 
 
 def run_check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Duplicate keys and exact duplicate rows per bronze table."""
     return quality.check_duplicates({
         "bronze_user_events": (load(spark, source_dir, "bronze_user_events"), ["event_id"]),
         "bronze_api_logs": (load(spark, source_dir, "bronze_api_logs"), ["log_id"]),
@@ -127,12 +138,14 @@ def run_check_duplicates(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_check_references(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Orphan product ids in the click stream and orphan post authors."""
     return quality.check_references(load(spark, source_dir, "bronze_user_events"),
                                     load(spark, source_dir, "bronze_products"),
                                     load(spark, source_dir, "bronze_user_posts"))
 
 
 def run_reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Row counts and totals compared between bronze, silver and gold results."""
     events = load(spark, source_dir, "bronze_user_events")
     logs = load(spark, source_dir, "bronze_api_logs")
     products = load(spark, source_dir, "bronze_products")
@@ -148,8 +161,10 @@ def run_reconcile_layers(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_profile_columns(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Counts, NULLs, distinct values and numeric range of the API call log."""
     return quality.profile_columns(load(spark, source_dir, "bronze_api_logs"), ["response_time_ms"])
 
 
 def run_flag_outliers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """API calls more than three standard deviations from their source's mean latency."""
     return quality.flag_outliers(load(spark, source_dir, "bronze_api_logs"))

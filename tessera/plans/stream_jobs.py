@@ -38,15 +38,18 @@ def streaming_api_performance(spark: SparkSession, source: DataFrame, run: str)
 
 
 def run_streaming_dedup_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Stream the click stream, keeping the first arrival of each event id."""
     return streaming_dedup(spark, _stream(spark, source_dir, "bronze_user_events"),
                            new_run_dir(spark, "streaming_dedup_events"))
 
 
 def run_streaming_user_behavior(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the per-user summary current while the click stream is streamed."""
     return streaming_user_behavior(spark, _stream(spark, source_dir, "bronze_user_events"),
                                    new_run_dir(spark, "streaming_user_behavior"))
 
 
 def run_streaming_api_performance(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Keep the daily API summary current while the call log is streamed."""
     return streaming_api_performance(spark, _stream(spark, source_dir, "bronze_api_logs"),
                                      new_run_dir(spark, "streaming_api_performance"))

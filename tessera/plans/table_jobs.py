@@ -20,6 +20,7 @@ BRONZE_TABLES = list(schemas.BRONZE)
 
 
 def run_deduplicate_events(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One row per event id, the latest ingested version."""
     return tables.deduplicate_events(load(spark, source_dir, "bronze_user_events"))
 
 
@@ -41,6 +42,7 @@ def run_compact_tables(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_evolve_schema(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The click stream conformed to its evolved schema, written to a new location."""
     evolved = tables.evolve_schema(load(spark, source_dir, "bronze_user_events"))
     path = new_run_dir(spark, "evolved_bronze_user_events")
     evolved.write.mode("errorifexists").parquet(path)
@@ -48,6 +50,7 @@ def run_evolve_schema(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_file_stats(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Data files of each stored table with size and row count."""
     use_utc(spark)
     parts = [tables.file_stats(read_table(spark, table_path(source_dir, t)), t) for t in STORED_TABLES]
     out = parts[0]
@@ -57,11 +60,13 @@ def run_file_stats(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def run_verify_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Existence, column count, row count and status of the expected tables."""
     expected = STORED_TABLES + ["silver_user_behavior", "gold_daily_summary"]
     return tables.table_inventory(spark, expected, lambda t: spark.read.parquet(table_path(source_dir, t)))
 
 
 def run_convert_parquet_tables(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Bronze Parquet folders rewritten as catalog tables, with both row counts."""
     lakehouse = Lakehouse(spark, database="bronze_catalog")
     return tables.convert_tables(spark, {t: table_path(source_dir, t) for t in BRONZE_TABLES}, lakehouse)
 
