@@ -77,7 +77,7 @@ BRONZE_STREAMS = {
 }
 
 
-# Reference SQL (DuckDB) for each decoder over the topic_records table. Field
+# Cross-check SQL (DuckDB) for each decoder over the topic_records table. Field
 # kinds: text, int, double, bool, time ('yyyy-MM-dd HH:mm:ss', 'T' or fraction
 # allowed) and date ('yyyy-MM-dd').
 _FIELD_SQL = {

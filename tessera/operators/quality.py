@@ -339,7 +339,7 @@ def flag_outliers(logs: DataFrame, group: str = "api_source", value: str = "resp
                          F.coalesce(outlier, F.lit(False)).alias("is_outlier"))
 
 
-# Reference SQL (DuckDB) for the checks with a fixed result.
+# Cross-check SQL (DuckDB) for the checks with a fixed result.
 
 CHECK_USER_BEHAVIOR_SQL = """
 with b as (select user_id, count(*) as n from bronze_user_events group by user_id)

@@ -185,7 +185,7 @@ def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame
     )
 
 
-# Reference SQL (DuckDB) for the summaries above, over tables registered as views.
+# Cross-check SQL (DuckDB) for the summaries above, over tables registered as views.
 # Dates are UTC calendar dates; '_int_key' mirrors functions.int_key.
 _INT_KEY_SQL = (
     "case when regexp_full_match({c}, '\\s*[+-]?(\\d+(\\.\\d*)?|\\.\\d+)\\s*') then "

@@ -1,4 +1,4 @@
-"""Comparison of a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Comparison of a Spark result with a DuckDB cross-check query over the same Parquet tables."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Jobs without reference SQL: approximate counts, global ranks, the batch refresh, the quality run, KPIs."""
+"""Jobs without cross-check SQL: approximate counts, global ranks, the batch refresh, the quality run, KPIs."""
 
 import datetime as dt
 import os

@@ -1,4 +1,4 @@
-"""Quality checks against their DuckDB reference SQL."""
+"""Quality checks against their DuckDB cross-check SQL."""
 
 import pytest
 

@@ -1,4 +1,4 @@
-"""Table maintenance jobs: reference SQL, round trips and inventory."""
+"""Table maintenance jobs: cross-check SQL, round trips and inventory."""
 
 import os
 
