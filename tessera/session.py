@@ -61,7 +61,10 @@ def checkpoint_root(spark: SparkSession) -> str:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
         spark.conf.set("spark.checkpoint.dir", root)
-    sc = getattr(spark, "sparkContext", None)
+    try:
+        sc = spark.sparkContext
+    except Exception:  # Spark Connect sessions have no SparkContext; the conf is what counts
+        sc = None
     if sc is not None and sc.getCheckpointDir() is None:
         sc.setCheckpointDir(root)
     return root.rstrip("/")
