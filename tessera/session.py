@@ -60,7 +60,6 @@ def checkpoint_root(spark: SparkSession) -> str:
     if not root:
         warehouse = spark.conf.get("spark.sql.warehouse.dir")
         root = warehouse.rstrip("/") + "/_checkpoints"
-        spark.conf.set("spark.checkpoint.dir", root)
     try:
         sc = spark.sparkContext
     except Exception:  # Spark Connect sessions have no SparkContext; the conf is what counts
