@@ -50,7 +50,7 @@ def test_product_ranking_follows_the_sort(spark, request, folder):
     # Brute force: sort the product rows in Python and compare the sequence of sort keys by rank.
     tie = ["product_id", "product_name", "category", "current_price", "avg_rating"]
     views_key = lambda r: (-r["total_views"], _key([r[c] for c in tie] + [r["total_purchases"], r["conversion_rate"]]))
-    rate_key = lambda r: (-r["conversion_rate"], _key([r[c] for c in tie] + [r["total_purchases"], r["total_views"]]))
+    rate_key = lambda r: (-r["conversion_rate"], views_key(r))
     by_views = sorted(analytics, key=views_key)
     by_rate = sorted(analytics, key=rate_key)
     got_views = sorted(ranked, key=lambda r: r["revenue_rank"])
