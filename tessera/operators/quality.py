@@ -18,7 +18,6 @@ from pyspark.sql.types import StructType
 
 from tessera.functions import int_key, seconds_between
 
-RESULT_SCHEMA = "dataset string, layer string, passed boolean, critical boolean"
 SUITE_PASS_RATE = 0.70
 WARNING_RATE = 70.0
 

@@ -23,7 +23,3 @@ def utc_datetime(text: str) -> dt.datetime:
     value = dt.datetime.fromisoformat(text)
     return value.replace(tzinfo=UTC) if value.tzinfo is None else value.astimezone(UTC)
 
-
-def rows_frame(spark: SparkSession, rows: list[tuple], schema: str) -> DataFrame:
-    """A small DataFrame of job-status rows (one per table or check, never data rows)."""
-    return spark.createDataFrame(rows, schema)

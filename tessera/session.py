@@ -8,7 +8,6 @@ folder of our own is only chosen when the session leaves that setting unset.
 
 from __future__ import annotations
 
-import os
 import uuid
 from datetime import datetime, timezone
 
@@ -46,10 +45,6 @@ def use_utc(spark: SparkSession) -> None:
     spark.conf.set("spark.sql.session.timeZone", "UTC")
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") and not path.startswith("file://") else path
-
-
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared checkpoint folder of the cluster.
 
@@ -82,16 +77,3 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{output_root(spark)}/runs/{job}-{stamp}-{uuid.uuid4().hex[:8]}"
 
-
-def local_path(path: str) -> str:
-    """Path without a ``file:`` scheme, for local file-system access in tests."""
-    return _strip_scheme(path) if not path.startswith("file://") else path[len("file://"):]
-
-
-def is_local(path: str) -> bool:
-    return "://" not in path or path.startswith("file:")
-
-
-def table_file(source_dir: str, name: str) -> str:
-    """Location of table ``name`` in a folder of Parquet tables."""
-    return os.path.join(source_dir, f"{name}.parquet")

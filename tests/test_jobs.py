@@ -1,14 +1,12 @@
 """Jobs without cross-check SQL: approximate counts, global ranks, the batch refresh, the quality run, KPIs."""
 
 import datetime as dt
-import os
 
 import pytest
-from pyspark.sql import functions as F
 
 from tessera import schemas
 from tessera.catalog import Lakehouse
-from tessera.operators import gold, silver
+from tessera.operators import gold
 from tessera.plans import medallion, quality_jobs
 from tests.helpers import duckdb_rows, normalize, spark_rows
 
