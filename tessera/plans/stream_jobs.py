@@ -25,10 +25,11 @@ def streaming_dedup(spark: SparkSession, source: DataFrame, run: str) -> DataFra
     return spark.read.parquet(f"{run}/events").select(*EVENT_COLUMNS)
 
 
-def streaming_user_behavior(spark: SparkSession, source: DataFrame, run: str) -> DataFrame:
+def streaming_user_behavior(spark: SparkSession, source: DataFrame, run: str,
+                            compact_every: int = stateful.COMPACT_EVERY) -> DataFrame:
     await_all(spark, [stateful.start_user_behavior_stream(source, f"{run}/partials", f"{run}/checkpoint",
-                                                          trigger=AVAILABLE_NOW)])
-    return stateful.behavior_from_partials(spark.read.parquet(f"{run}/partials"))
+                                                          trigger=AVAILABLE_NOW, compact_every=compact_every)])
+    return stateful.behavior_from_partials(stateful.read_partials(spark, f"{run}/partials"))
 
 
 def streaming_api_performance(spark: SparkSession, source: DataFrame, run: str) -> DataFrame:

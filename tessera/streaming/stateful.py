@@ -8,7 +8,9 @@
 * ``start_user_behavior_stream`` keeps the per-user summary current. A distinct
   count cannot be merged from per-batch counts, so each batch stores partial
   aggregates per (user, product); the summary is their re-aggregation and so
-  does not depend on how the input was cut into batches.
+  does not depend on how the input was cut into batches. Every few batches the
+  partials are consolidated into a snapshot, so reading the summary costs the
+  number of distinct (user, product) pairs plus the batches since the snapshot.
 * ``start_api_performance_stream`` is Spark's own streaming aggregation of the
   batch summary (all its aggregates merge), written as a complete result.
 """
@@ -86,16 +88,55 @@ def behavior_partials(batch: DataFrame) -> DataFrame:
         F.count(F.lit(1)).alias("events"), F.max("event_timestamp").alias("last_ts"))
 
 
-def make_partials_handler(partials: str):
+COMPACT_EVERY = 10  # batches between consolidated snapshots of the partials
+
+
+def _merge_partials(partials: DataFrame) -> DataFrame:
+    return partials.groupBy("user_id", "product_id").agg(
+        F.sum("events").alias("events"), F.max("last_ts").alias("last_ts"))
+
+
+def read_partials(spark: SparkSession, root: str, upto: int | None = None) -> DataFrame | None:
+    """The stored partials: the newest consolidated snapshot plus the batches after it.
+
+    ``upto`` limits the view to batches up to that id (used while consolidating).
+    """
+    snapshots = _read_optional(spark, f"{root}/snapshots")
+    batches = _read_optional(spark, f"{root}/batches")
+    if batches is None:
+        return None
+    if upto is not None:
+        batches = batches.filter(F.col("batch_id") <= upto)
+        if snapshots is not None:
+            snapshots = snapshots.filter(F.col("upto") <= upto)
+    newest = None if snapshots is None else snapshots.agg(F.max("upto")).first()[0]
+    cols = ["user_id", "product_id", "events", "last_ts"]
+    if newest is None:
+        return batches.select(*cols)
+    base = snapshots.filter(F.col("upto") == newest).select(*cols)
+    return base.unionByName(batches.filter(F.col("batch_id") > newest).select(*cols))
+
+
+def make_partials_handler(root: str, compact_every: int = COMPACT_EVERY):
+    """Store each batch's partials; every ``compact_every`` batches write a consolidated snapshot.
+
+    Snapshots are new partitions (``upto=<batch id>``); nothing is deleted, and a
+    retried batch rewrites its own partition and snapshot with the same content.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         _overwrite_partition(behavior_partials(batch).withColumn("batch_id", F.lit(batch_id).cast("bigint")),
-                             partials, ["batch_id"])
+                             f"{root}/batches", ["batch_id"])
+        if compact_every and batch_id > 0 and batch_id % compact_every == 0:
+            spark = batch.sparkSession
+            merged = _merge_partials(read_partials(spark, root, upto=batch_id))
+            _overwrite_partition(merged.withColumn("upto", F.lit(batch_id).cast("bigint")),
+                                 f"{root}/snapshots", ["upto"])
     return handle
 
 
-def start_user_behavior_stream(events: DataFrame, partials: str, checkpoint: str,
-                               trigger: str = "30 seconds") -> StreamingQuery:
-    return stream_foreach_batch(events, make_partials_handler(partials), checkpoint, trigger=trigger,
+def start_user_behavior_stream(events: DataFrame, root: str, checkpoint: str,
+                               trigger: str = "30 seconds", compact_every: int = COMPACT_EVERY) -> StreamingQuery:
+    return stream_foreach_batch(events, make_partials_handler(root, compact_every), checkpoint, trigger=trigger,
                                 query_name="user_behavior_partials")
 
 

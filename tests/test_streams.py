@@ -40,6 +40,14 @@ def test_streaming_user_behavior_equals_batch(spark, odd, parts):
     _same(stream_jobs.streaming_user_behavior(spark, stream, run), silver.user_behavior(batch))
 
 
+def test_streaming_user_behavior_with_snapshots(spark, odd):
+    stream, batch = _split_copy(spark, odd, "bronze_user_events", 5)
+    run = tempfile.mkdtemp(prefix="ub-snap-")
+    got = stream_jobs.streaming_user_behavior(spark, stream, run, compact_every=2)
+    assert os.path.isdir(f"{run}/partials/snapshots/upto=4")
+    _same(got, silver.user_behavior(batch))
+
+
 @pytest.mark.parametrize("parts", [1, 4])
 def test_streaming_api_performance_equals_batch(spark, odd, parts):
     stream, batch = _split_copy(spark, odd, "bronze_api_logs", parts)
