@@ -137,6 +137,14 @@ def table_inventory(spark: SparkSession, expected: list[str], reader: Callable[[
                                        "column_count int, row_count bigint, status string")
 
 
+def layer_presence(inventory: DataFrame) -> DataFrame:
+    """Per layer: expected tables, tables present and the share present (from ``table_inventory``)."""
+    return inventory.groupBy("layer").agg(
+        F.count(F.lit(1)).cast("bigint").alias("expected_tables"),
+        F.count_if("table_exists").cast("bigint").alias("present_tables"),
+    ).withColumn("present_share", F.col("present_tables") / F.col("expected_tables")).orderBy("layer")
+
+
 def convert_tables(spark: SparkSession, sources: dict[str, str], lakehouse: Lakehouse) -> DataFrame:
     """Rewrite each Parquet folder as a catalog table, read it back and compare row counts.
 

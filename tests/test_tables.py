@@ -43,6 +43,13 @@ def test_verify_reports_missing_tables(spark, odd):
     assert rows["topic_records"]["layer"] == "other"
 
 
+def test_layer_presence_shares(spark, odd):
+    shares = {r["layer"]: r for r in tables.layer_presence(t.run_verify_tables(spark, odd)).collect()}
+    assert (shares["bronze"]["expected_tables"], shares["bronze"]["present_share"]) == (5, 1.0)
+    assert (shares["silver"]["present_tables"], shares["gold"]["present_tables"]) == (0, 0)
+    assert shares["other"]["present_share"] == 1.0
+
+
 def test_convert_round_trip(spark, odd):
     rows = t.run_convert_parquet_tables(spark, odd).collect()
     assert len(rows) == 5
