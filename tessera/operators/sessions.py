@@ -58,13 +58,15 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
 
 
 USER_SESSIONS_SQL = """
-with e as (
+with n as (
   select user_id, event_timestamp as t, event_type = 'view' as v,
-         lag(event_timestamp) over (partition by user_id order by event_timestamp) as p
+         row_number() over (partition by user_id order by event_timestamp) as rn
   from bronze_user_events where user_id is not null and event_timestamp is not null
+), e as (
+  select *, lag(t) over (partition by user_id order by rn) as p from n
 ), b as (
   select *, sum(case when p is null or epoch_us(t) - epoch_us(p) > 1800000000 then 1 else 0 end)
-              over (partition by user_id order by t rows unbounded preceding) as s
+              over (partition by user_id order by rn rows unbounded preceding) as s
   from e
 )
 select user_id, min(t) as session_start, max(t) as session_end,
