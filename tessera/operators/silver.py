@@ -32,16 +32,26 @@ def user_behavior(events: DataFrame) -> DataFrame:
     return behavior_columns(agg)
 
 
-def approx_user_behavior(events: DataFrame, rsd: float = 0.025) -> DataFrame:
-    """user_behavior with a HyperLogLog++ estimate of distinct products.
+def sketch_distinct(col: str, lg_config_k: int) -> F.Column:
+    """Distinct non-NULL values of ``col`` estimated with a mergeable HLL sketch.
 
-    The sketch is merged map-side, so no (user, product) pairs are shuffled.
-    ``rsd`` 0.025 keeps every user within a few percent; small counts are exact
-    because the sketch counts linearly at low cardinality.
+    The sketch keeps small sets as exact hash coupons and switches to HLL
+    registers (relative error about 1.04 / sqrt(2 ** lg_config_k)) only for large
+    sets, so small counts do not suffer register collisions. Values get a
+    constant prefix because the sketch skips empty strings, which are values here.
+    """
+    return F.hll_sketch_estimate(F.hll_sketch_agg(F.concat(F.lit("#"), F.col(col)), lg_config_k))
+
+
+def approx_user_behavior(events: DataFrame, lg_config_k: int = 12) -> DataFrame:
+    """user_behavior with a sketch estimate of distinct products.
+
+    The sketch is merged map-side, so no (user, product) pairs are shuffled;
+    only one sketch per user and input task crosses the network.
     """
     agg = events.groupBy("user_id").agg(
         F.count(F.lit(1)).alias("total_events"),
-        F.approx_count_distinct("product_id", rsd).alias("unique_products_viewed"),
+        sketch_distinct("product_id", lg_config_k).alias("unique_products_viewed"),
         F.max("event_timestamp").alias("_last_ts"),
     )
     return behavior_columns(agg)
@@ -172,16 +182,16 @@ def product_performance(products: DataFrame) -> DataFrame:
     )
 
 
-def approx_daily_active_users(events: DataFrame, rsd: float = 0.01) -> DataFrame:
-    """Approximate distinct active users per UTC event date (HyperLogLog++).
+def approx_daily_active_users(events: DataFrame, lg_config_k: int = 14) -> DataFrame:
+    """Approximate distinct active users per UTC event date from mergeable sketches.
 
-    Only one sketch per date and input task is shuffled, whatever the number
-    of users; ``rsd`` 0.01 keeps each date within a few percent.
+    Only one sketch per date and input task is shuffled, whatever the number of
+    users; ``lg_config_k`` 14 gives a relative error of about 0.8 percent.
     """
     return (
         events.filter(F.col("event_timestamp").isNotNull())
         .groupBy(utc_date("event_timestamp").alias("event_date"))
-        .agg(F.approx_count_distinct("user_id", rsd).cast("bigint").alias("active_users"))
+        .agg(sketch_distinct("user_id", lg_config_k).cast("bigint").alias("active_users"))
     )
 
 
