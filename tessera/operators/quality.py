@@ -18,6 +18,8 @@ from pyspark.sql.types import StructType
 
 from tessera.functions import int_key, seconds_between
 
+# Share of expectations that must hold for the suite to pass, and the run success
+# rate (percent) below which a run without critical failures is a warning.
 SUITE_PASS_RATE = 0.70
 WARNING_RATE = 70.0
 
@@ -69,7 +71,7 @@ def check_product_analytics(analytics: DataFrame) -> DataFrame:
     })
 
 
-SEGMENTS = ("new", "engaged")
+SEGMENTS = ("new", "engaged")  # the user segments the activity summary may hold
 
 
 def validate_expectations(behavior: DataFrame, pass_rate: float = SUITE_PASS_RATE) -> DataFrame:
@@ -181,6 +183,7 @@ def check_event_formats(events: DataFrame, target: float = 0.999) -> DataFrame:
     )
 
 
+# Largest allowed NULL share per click-stream column.
 COMPLETENESS_LIMITS = {"event_id": 0.0, "user_id": 0.0, "event_type": 0.0, "event_timestamp": 0.0,
                        "product_id": 0.05}
 
