@@ -42,17 +42,27 @@ def silver_frames(bronze: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def gold_frames(spark: SparkSession, silver_tables: dict[str, DataFrame],
                 customer_as_of: str = CUSTOMER_AS_OF, dashboard_as_of: str = DASHBOARD_AS_OF,
-                ) -> dict[str, DataFrame]:
-    """The five gold marts from silver tables, in write order."""
+                stored=None) -> dict[str, object]:
+    """The five gold marts from silver tables, in write order.
+
+    The dashboard is built lazily from ``stored(name)`` (the gold tables already
+    written in this run) when given, so the daily summary and customer mart are
+    not computed twice.
+    """
     customers = gold.customer_analytics(silver_tables["silver_user_behavior"], customer_as_of)
     daily = gold.daily_summary(silver_tables["silver_api_performance"], silver_tables["silver_weather_impact"])
     ratings = silver_tables["silver_product_analytics"].select(F.col("avg_rating").alias("rating_score"))
+
+    def dashboard() -> DataFrame:
+        d = stored("gold_daily_summary") if stored else daily
+        c = stored("gold_customer_analytics") if stored else customers
+        return gold.executive_dashboard(spark, dashboard_as_of, daily=d, customers=c, products=ratings)
+
     return {
         "gold_customer_analytics": customers,
         "gold_daily_summary": daily,
         "gold_product_performance": gold.product_ranking(silver_tables["silver_product_analytics"]),
-        "gold_executive_dashboard": gold.executive_dashboard(
-            spark, dashboard_as_of, daily=daily, customers=customers, products=ratings),
+        "gold_executive_dashboard": dashboard,
         "gold_weather_correlation": gold.weather_correlation(silver_tables["silver_weather_impact"]),
     }
 
@@ -71,8 +81,9 @@ def silver_to_gold(lakehouse: Lakehouse, run_time: dt.datetime, customer_as_of:
     """Read the silver tables, write the five gold marts (replacing them), report row counts."""
     silver_tables = {name: lakehouse.table(name) for name in schemas.SILVER_TABLES}
     written = []
-    for name, df in gold_frames(lakehouse.spark, silver_tables, customer_as_of, dashboard_as_of).items():
-        lakehouse.replace(df, name, schemas.GOLD[name], stamp=run_time)
+    marts = gold_frames(lakehouse.spark, silver_tables, customer_as_of, dashboard_as_of, stored=lakehouse.table)
+    for name, df in marts.items():
+        lakehouse.replace(df() if callable(df) else df, name, schemas.GOLD[name], stamp=run_time)
         written.append(name)
     return lakehouse.row_counts(written)
 
