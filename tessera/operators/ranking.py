@@ -21,7 +21,7 @@ _POSITION_BITS = 33  # monotonically_increasing_id keeps the row position in the
 
 
 def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> DataFrame:
-    """Add ``name`` = 1..n following ``order`` across the whole DataFrame.
+    """Add ``name`` = 1..n (bigint) following ``order`` across the whole DataFrame.
 
     ``order`` should be a total order (add tie-breakers); rows equal on every
     ordering column may swap numbers.
@@ -40,6 +40,6 @@ def global_row_number(df: DataFrame, order: Sequence[Column], name: str) -> Data
         .alias("_offset"),
     ).fillna(0, ["_offset"])
     numbered = sorted_df.join(F.broadcast(offsets), part == F.col("_part"), "inner")
-    return numbered.withColumn(name, (F.col("_offset") + pos + 1).cast("int")).drop(
+    return numbered.withColumn(name, (F.col("_offset") + pos + 1).cast("bigint")).drop(
         "_rid", "_part", "_offset"
     )
