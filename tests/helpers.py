@@ -70,14 +70,35 @@ def spark_rows(df) -> list[tuple]:
     return out
 
 
-def normalize(rows, digits: int = 6) -> list[tuple]:
+def _sort_key(row):
+    return tuple((x is None, f"{x:.6g}" if isinstance(x, float) else str(x)) for x in row)
+
+
+def normalize(rows, digits: int = 12) -> list[tuple]:
+    """Rows as plain values (UTC-naive times, floats to ``digits`` decimals), in a stable order."""
     normed = [tuple(_norm(v, digits) for v in r) for r in rows]
-    return sorted(normed, key=lambda r: tuple((x is None, str(x)) for x in r))
+    return sorted(normed, key=_sort_key)
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
 
 
 
 
-def assert_same(spark_df, source_dir: str, sql: str, digits: int = 6) -> int:
+def assert_rows_close(got_rows, want_rows) -> None:
+    """Same multiset of rows, floats equal up to a relative 1e-9."""
+    got, want = normalize(got_rows), normalize(want_rows)
+    assert len(got) == len(want), f"{len(got)} rows != {len(want)} expected"
+    for g, w in zip(got, want):
+        assert _close(g, w), f"first difference:\n got  {g}\n want {w}"
+
+
+def assert_same(spark_df, source_dir: str, sql: str, digits: int = 12) -> int:
     """Assert that ``spark_df`` and the DuckDB query return the same multiset of rows."""
     columns, expected = duckdb_rows(source_dir, sql)
     assert list(spark_df.columns) == columns, (spark_df.columns, columns)
@@ -85,5 +106,5 @@ def assert_same(spark_df, source_dir: str, sql: str, digits: int = 6) -> int:
     want = normalize(expected, digits)
     assert len(got) == len(want), f"{len(got)} rows != {len(want)} expected"
     for g, w in zip(got, want):
-        assert g == w, f"first difference:\n got  {g}\n want {w}"
+        assert _close(g, w), f"first difference:\n got  {g}\n want {w}"
     return len(got)

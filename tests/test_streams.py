@@ -10,7 +10,7 @@ from tessera import schemas
 from tessera.operators import silver
 from tessera.plans import stream_jobs
 from tessera.sources import read_stream_table
-from tests.helpers import normalize, spark_rows
+from tests.helpers import assert_rows_close, spark_rows
 
 FIRST_ARRIVAL_SQL_ORDER = ["ingestion_timestamp", "event_timestamp", "user_id", "event_type", "product_id"]
 
@@ -28,7 +28,7 @@ def _split_copy(spark, source, table, parts):
 
 
 def _same(a, b):
-    assert normalize(spark_rows(a)) == normalize(spark_rows(b))
+    assert_rows_close(spark_rows(a), spark_rows(b))
 
 
 @pytest.mark.parametrize("parts", [1, 4])
