@@ -24,7 +24,7 @@ def data_dir(name: str) -> str:
 def duckdb_rows(source_dir: str, sql: str) -> tuple[list[str], list[tuple]]:
     """Column names and rows (native Python values) of ``sql`` over the tables of ``source_dir``."""
     con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
+    con.execute(f"SET TimeZone = '{os.environ.get('CROSS_CHECK_TIMEZONE', 'UTC')}'")
     for t in TABLES:
         path = os.path.join(source_dir, f"{t}.parquet")
         if os.path.exists(path):
