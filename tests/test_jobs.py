@@ -8,7 +8,7 @@ from tessera import schemas
 from tessera.catalog import Lakehouse
 from tessera.operators import gold
 from tessera.plans import medallion, quality_jobs
-from tests.helpers import duckdb_rows, normalize, spark_rows
+from tests.helpers import assert_same as assert_same_sql, duckdb_rows, normalize, spark_rows
 
 
 def test_approx_daily_active_users_within_five_percent(spark, odd):
@@ -125,3 +125,17 @@ def test_dashboard_kpis_from_inputs(spark):
     assert r["average_customer_lifetime_value"] == pytest.approx(200.0)
     assert r["customer_satisfaction_index"] == pytest.approx(0.9)
     assert (r["profit_margin"], r["market_share_estimate"]) == (0.2, 0.1)
+
+
+def test_jobs_answer_in_utc_whatever_the_session_zone(spark, odd):
+    from tessera.operators import silver as silver_ops
+    from tessera.plans import late_data
+    spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+    try:
+        got = medallion.run_weather_impact(spark, odd)
+        sessions = late_data.run_reprocess_sessions(spark, odd)
+        assert assert_same_sql(got, odd, silver_ops.WEATHER_IMPACT_SQL) > 0
+        from tessera.operators import late as late_ops
+        assert assert_same_sql(sessions, odd, late_ops.REPROCESS_SQL) > 0
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", "UTC")
