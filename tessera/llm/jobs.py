@@ -4,7 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tessera.llm import exact_dedup, near_dedup
+from tessera.llm import exact_dedup, near_dedup, packing
+from tessera.llm.tokens import read_tokenizer
 from tessera.plans.common import load
 
 
@@ -16,3 +17,8 @@ def run_exact_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
     """Near-duplicate component of every document; the smallest id of each component is kept."""
     return near_dedup.find_components(load(spark, source_dir, "documents"))
+
+
+def run_packing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents as token pieces placed in sequences of at most 2048 tokens."""
+    return packing.pack_documents(load(spark, source_dir, "documents"), read_tokenizer("byte_bpe_50k.json"), end_id=1)
