@@ -2,9 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, near_dedup, packing
+from tessera.llm import exact_dedup, near_dedup, packing, toxicity
 from tessera.llm.tokens import read_tokenizer
 from tessera.plans.common import load
 
@@ -22,3 +23,21 @@ def run_near_copies(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_packing(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents as token pieces placed in sequences of at most 2048 tokens."""
     return packing.pack_documents(load(spark, source_dir, "documents"), read_tokenizer("byte_bpe_50k.json"), end_id=1)
+
+
+def held_out() -> Column:
+    """Whether a document is kept from training, by a checksum of its id."""
+    return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 3 == 1
+
+
+def toxicity_model(spark: SparkSession, docs: DataFrame, source_dir: str) -> toxicity.Model:
+    """The classifier trained on the labelled documents that are not held out."""
+    return toxicity.fit(docs, load(spark, source_dir, "labels").where(~held_out()))
+
+
+def run_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Toxicity score of every document."""
+    docs = load(spark, source_dir, "documents")
+    found = toxicity.score(docs, toxicity_model(spark, docs, source_dir))
+    return found.select("doc_id", held_out().alias("held_out"), "score",
+                        (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
