@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import stored
+from tessera.llm.tables import sent_if_small, stored
 from tessera.llm.tokens import text_encoder
 
 _PIECE = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
@@ -85,7 +85,7 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
         (F.sum("full").over(whole) + F.sum("spare").over(whole)).alias("total"))
     number = F.when(F.col("place") < F.col("full"), F.col("full_before") + F.col("place")).otherwise(
         F.col("spare_before") + F.col("place") - F.col("full"))
-    numbered = pieces.join(counts, ["share", "task"]).withColumn("number", number)
+    numbered = pieces.join(sent_if_small(counts, "packing-counts"), ["share", "task"]).withColumn("number", number)
 
     # Sequences hold ``share`` pieces. Those after the last full one are split where the binary digits of
     # the total say, so that each holds a power of two.
