@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import exact_dedup, near_dedup, packing, toxicity
+from tessera.llm import curve_shards, exact_dedup, near_dedup, packing, toxicity
 from tessera.llm.tokens import read_tokenizer
 from tessera.plans.common import load
 
@@ -41,3 +41,13 @@ def run_toxicity(spark: SparkSession, source_dir: str) -> DataFrame:
     found = toxicity.score(docs, toxicity_model(spark, docs, source_dir))
     return found.select("doc_id", held_out().alias("held_out"), "score",
                         (F.col("score") >= toxicity.THRESHOLD).cast("int").alias("predicted"))
+
+
+def run_shards(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents in 16 shards of equal row counts, close in size, language and source."""
+    text = F.coalesce("text", F.lit(""))
+    rows = load(spark, source_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 1).cast("bigint").alias("size"),
+        F.crc32(text.cast("binary")).alias("text_crc32"), "lang", "source")
+    return curve_shards.assign_shards(rows, ["size", "lang", "source"], 16).select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
