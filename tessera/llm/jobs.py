@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import curve_shards, exact_dedup, near_dedup, packing, toxicity
+from tessera.llm import curve_shards, exact_dedup, near_dedup, packing, toxicity, warc
 from tessera.llm.tokens import read_tokenizer
 from tessera.plans.common import load
 
@@ -51,3 +51,10 @@ def run_shards(spark: SparkSession, source_dir: str) -> DataFrame:
         F.crc32(text.cast("binary")).alias("text_crc32"), "lang", "source")
     return curve_shards.assign_shards(rows, ["size", "lang", "source"], 16).select(
         "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard"))
+
+
+def run_archives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All pages written to WARC archives and read back."""
+    files = warc.write_archives(load(spark, source_dir, "pages"))
+    return warc.read_archives(files, with_payload=False).select(
+        "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")

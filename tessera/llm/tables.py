@@ -22,6 +22,11 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def few(df: DataFrame, rows: int = 100_000) -> bool:
+    """Whether a stored table is small enough to send to every executor."""
+    return df.count() <= rows
+
+
 def salted_lookup(rows: DataFrame, groups: DataFrame, keys: list[str], spread: Column, salts: int = 16) -> DataFrame:
     """Left join of ``rows`` with one row per key of ``groups``, where one key may hold most of the rows.
 
@@ -35,7 +40,7 @@ def salted_lookup(rows: DataFrame, groups: DataFrame, keys: list[str], spread: C
 def sent_if_small(df: DataFrame, name: str, rows: int = 100_000) -> DataFrame:
     """``df``, stored; hinted for broadcast only if it holds at most ``rows`` rows."""
     table = stored(df, name)
-    return F.broadcast(table) if table.count() <= rows else table
+    return F.broadcast(table) if few(table, rows) else table
 
 
 def sorted_runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
