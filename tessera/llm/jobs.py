@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import curve_shards, exact_dedup, near_dedup, packing, toxicity, warc
+from tessera.llm import curve_shards, exact_dedup, licences, near_dedup, packing, perspectives, toxicity, warc
 from tessera.llm.tokens import read_tokenizer
 from tessera.plans.common import load
 
@@ -58,3 +58,13 @@ def run_archives(spark: SparkSession, source_dir: str) -> DataFrame:
     files = warc.write_archives(load(spark, source_dir, "pages"))
     return warc.read_archives(files, with_payload=False).select(
         "page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def run_licences(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Licences that documents are, and licence notices that they carry."""
+    return licences.find_licences(load(spark, source_dir, "documents"))
+
+
+def run_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All conversations, rendered for every participant with masks."""
+    return perspectives.rotate(load(spark, source_dir, "conversations"))
