@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tessera.llm import curve_shards, exact_dedup, licences, near_dedup, packing, perspectives, toxicity, warc
+from tessera.llm import (
+    automaton, curve_shards, exact_dedup, licences, near_dedup, packing, perspectives, toxicity, warc)
 from tessera.llm.tokens import read_tokenizer
 from tessera.plans.common import load
 
@@ -68,3 +69,8 @@ def run_licences(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
     """All conversations, rendered for every participant with masks."""
     return perspectives.rotate(load(spark, source_dir, "conversations"))
+
+
+def run_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
+    """All documents encoded by the automaton and decoded again, as digests."""
+    return automaton.encode_documents(load(spark, source_dir, "documents"), read_tokenizer("word_bpe_49k.json"))
