@@ -49,7 +49,7 @@ class Automaton:
         self.symbols = {byte: symbol for symbol, byte in byte_symbols().items()}
         patterns = [p["pattern"]["Regex"] for p in spec["pre_tokenizer"]["pretokenizers"] if p["type"] == "Split"]
         self.pieces = regex.compile(patterns[0])
-        self.splitter = Tokenizer.from_str(content).pre_tokenizer
+        self.library = Tokenizer.from_str(content)
         self.breaks = regex.compile("(" + "|".join(map(regex.escape, self.special)) + ")") if self.special else None
 
         self.left, self.right, self.made = {}, {}, {}
@@ -95,8 +95,9 @@ class Automaton:
     def _split(self, run: str) -> list[str]:
         """Words of ``run``, written in the symbols that stand for bytes."""
         if not run.isascii() and any(unicodedata.category(c) == "Cn" for c in run):
-            # Unicode versions differ on characters assigned lately; the library's own splitter decides.
-            return [word for word, _ in self.splitter.pre_tokenize_str(run)]
+            # Unicode versions differ on characters assigned lately; the library's own rules decide.
+            run = self.library.normalizer.normalize_str(run)
+            return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(run)]
         return ["".join(map(self.symbols.__getitem__, piece.encode())) for piece in self.pieces.findall(run)]
 
     def _word(self, word: str) -> list[int]:
