@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    automaton, curve_shards, exact_dedup, licences, near_dedup, packing, perspectives, toxicity, warc)
+    automaton, curve_shards, exact_dedup, licences, near_dedup, neighbours, packing, perspectives, toxicity, warc)
 from tessera.llm.tokens import read_tokenizer
 from tessera.plans.common import load
 
@@ -74,3 +74,8 @@ def run_perspectives(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
     """All documents encoded by the automaton and decoded again, as digests."""
     return automaton.encode_documents(load(spark, source_dir, "documents"), read_tokenizer("word_bpe_49k.json"))
+
+
+def run_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The 20 nearest vectors of every twentieth embedding."""
+    return neighbours.nearest(load(spark, source_dir, "embeddings"))
