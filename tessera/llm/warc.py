@@ -92,12 +92,14 @@ class _Source:
     def __init__(self, path: str):
         store, name = fs.FileSystem.from_uri(path)
         self.file = store.open_input_file(name)
-        self.start, self.block = 0, b""
+        self.start, self.block, self.last = 0, b"", False
 
     def read(self, offset: int, size: int) -> bytes:
         at = offset - self.start
-        if at < 0 or at + size > len(self.block):
-            self.start, self.block, at = offset, self.file.read_at(max(size, _BLOCK), offset), 0
+        if at < 0 or at + size > len(self.block) and not self.last:
+            size_read = max(size, _BLOCK)
+            self.start, self.block, at = offset, self.file.read_at(size_read, offset), 0
+            self.last = len(self.block) < size_read
         return self.block[at:at + size]
 
 
@@ -121,8 +123,12 @@ def _unpack(source: _Source, offset: int, most: int | None = None) -> tuple[byte
 
 def _next_record(source: _Source, offset: int, end: int) -> int | None:
     """Where the first record at or after ``offset`` starts, if before ``end``."""
+    size = 64
     while offset < end:
-        window = source.read(offset, min(_BLOCK, end - offset + len(MAGIC) - 1))
+        window = source.read(offset, min(size, end - offset + len(MAGIC) - 1))
+        if len(window) < len(MAGIC):
+            return None
+        size = min(size * 4, _BLOCK)
         at = window.find(MAGIC)
         if at < 0:
             offset += max(len(window) - len(MAGIC) + 1, 1)
