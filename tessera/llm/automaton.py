@@ -6,7 +6,7 @@ gadget for ``u v -> uv`` splits off the state after ``u`` and takes the arc ``v`
 the text it spells. Copying states in full would take billions of arcs; a state is kept as its token and
 the time of each change, and the arcs in use are laid down in a table on first need.
 
-Words are encoded from left to right: each prefix has exactly one last token that fits the one before it.
+Words are encoded from left to right; only one path spells a word, and so does one path each of its starts.
 Decoding writes the labels of the arcs.
 """
 
@@ -14,6 +14,7 @@ from __future__ import annotations
 
 import hashlib
 import json
+import struct
 import unicodedata
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
@@ -68,7 +69,9 @@ class Automaton:
                 ends = second.endswith(mark)
                 (final if ends else inner)[(first + second).removesuffix(mark) if ends else first + second] = token
         self.inner, self.final = inner, final
-        self.longest = max(map(len, [*inner, *final]))
+        self.reach: dict[str, int] = {}  # length of the longest arc by its first two symbols
+        for symbols in inner:
+            self.reach[symbols[:2]] = max(self.reach.get(symbols[:2], 1), len(symbols))
         self.words: dict[str, bytes] = {}
 
     def _follows(self, a: int, b: int) -> bool:
@@ -94,32 +97,47 @@ class Automaton:
 
     def _split(self, run: str) -> list[str]:
         """Words of ``run``, written in the symbols that stand for bytes."""
-        if not run.isascii() and any(unicodedata.category(c) == "Cn" for c in run):
+        if not run.isascii() and not run.isprintable():
             # Unicode versions differ on characters assigned lately; the library's own rules decide.
             run = self.library.normalizer.normalize_str(run)
             return [word for word, _ in self.library.pre_tokenizer.pre_tokenize_str(run)]
-        return ["".join(map(self.symbols.__getitem__, piece.encode())) for piece in self.pieces.findall(run)]
+        pieces = self.pieces.findall(run)
+        if run.isascii() and run.isprintable():  # these characters stand for themselves
+            return pieces
+        return ["".join(map(self.symbols.__getitem__, piece.encode())) for piece in pieces]
 
     def _word(self, word: str) -> list[int]:
-        size, inner = len(word), self.inner
-        last, starts = [-1] * (size + 1), [0] * (size + 1)
-        for end in range(1, size + 1):
-            table = self.final if end == size else inner
-            for start in range(max(0, end - self.longest), end):
-                token = table.get(word[start:end])
-                if token is not None and (not start or (last[start] >= 0 and self._arc(last[start], token))):
-                    last[end], starts[end] = token, start
+        """Ids of a word: follow the longest arcs, and step back where none goes on.
+
+        Only one path leads to each place in the word, so no place is visited twice.
+        """
+        inner, arcs, size = self.inner, self.arcs, len(word)
+        path, starts, before, at, end = [], [], -1, 0, -1
+        while True:
+            if end < 0:
+                token = self.final.get(word[at:])
+                if token is not None and (before < 0 or self._arc(before, token)):
+                    path.append(token)
+                    return path
+                end = min(size - 1, at + self.reach.get(word[at:at + 2], 1))
+            while end > at:
+                token = inner.get(word[at:end])
+                if token is not None and (before < 0 or arcs.get((before, token)) or self._arc(before, token)):
                     break
-        ids = []
-        while size:
-            ids.append(last[size])
-            size = starts[size]
-        return ids[::-1]
+                end -= 1
+            if end > at:
+                path.append(token)
+                starts.append(at)
+                before, at, end = token, end, -1
+            else:
+                end, at = at - 1, starts.pop()
+                path.pop()
+                before = path[-1] if path else -1
 
     def _run(self, run: str) -> bytes:
         """Ids of a run of characters without white space, as little-endian 32-bit integers."""
         ids = [i for word in self._split(run) for i in self._word(word)]
-        found = np.array(ids, "<u4").tobytes()
+        found = struct.pack(f"<{len(ids)}I", *ids)
         if len(run) <= 64:
             if len(self.words) >= _CACHE:
                 self.words.clear()
