@@ -57,7 +57,7 @@ class Lakehouse:
         return f"`{self.database}`.`{table}`"
 
     def location(self, table: str) -> str:
-        return f"{self.root}/{table}"
+        return f"{self.root}/{self.database}/{table}"
 
     def exists(self, table: str) -> bool:
         return self.spark.catalog.tableExists(f"{self.database}.{table}")

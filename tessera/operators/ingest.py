@@ -22,7 +22,8 @@ from tessera.functions.columns import parse_date
 
 def decode_json(records: DataFrame, payload: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """``payload`` fields as top-level columns, plus the record columns named in ``keep``."""
-    parsed = F.from_json(F.col("value").cast("string"), payload, {"mode": "PERMISSIVE"})
+    parsed = F.from_json(F.col("value").cast("string"), payload, {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
     return records.select(parsed.alias("_payload"), *keep).select("_payload.*", *keep)
 
 

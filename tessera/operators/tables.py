@@ -6,13 +6,14 @@ input untouched; they never delete anything they did not create.
 
 from __future__ import annotations
 
+import calendar
 import datetime as dt
 import math
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DateType, StructType
 
 from tessera.catalog import Lakehouse, conform
 from tessera.functions import int_key, utc_date
@@ -34,17 +35,30 @@ def deduplicate_events(events: DataFrame) -> DataFrame:
                        "b.ingestion_timestamp")
 
 
-# Retention per layer in days: 90 days of bronze, two years of silver, seven years of gold.
-RETENTION_DAYS = {"bronze": 90, "silver": 2 * 365, "gold": 7 * 365}
+# Retention per layer: 90 days of bronze, two calendar years of silver, seven of gold.
+RETENTION_DAYS = {"bronze": 90}
+RETENTION_YEARS = {"silver": 2, "gold": 7}
+
+
+def retention_cutoff(as_of: dt.datetime, layer: str) -> dt.datetime:
+    """The earliest time that ``layer`` keeps on the run date ``as_of``."""
+    if layer in RETENTION_DAYS:
+        return as_of - dt.timedelta(days=RETENTION_DAYS[layer])
+    year = as_of.year - RETENTION_YEARS[layer]
+    leap_day = (as_of.month, as_of.day) == (2, 29) and not calendar.isleap(year)
+    return as_of.replace(year=year, day=28 if leap_day else as_of.day)
 
 
 def apply_retention(df: DataFrame, as_of: dt.datetime, layer: str, time_column: str) -> DataFrame:
     """Rows of ``df`` whose ``time_column`` lies within the layer's retention before ``as_of``.
 
-    A pure filter on the time column, so it is pushed down to the scan.
+    Rows without a time stay, as nothing shows that they are old. A pure filter on the time column, so it
+    is pushed down to the scan.
     """
-    cutoff = as_of - dt.timedelta(days=RETENTION_DAYS[layer])
-    return df.filter(F.col(time_column) >= F.lit(cutoff))
+    cutoff = retention_cutoff(as_of, layer)
+    if isinstance(df.schema[time_column].dataType, DateType):
+        cutoff = cutoff.date()
+    return df.filter(F.col(time_column).isNull() | (F.col(time_column) >= F.lit(cutoff)))
 
 
 TARGET_FILE_BYTES = 512 * 1024 * 1024  # middle of the 128 MB .. 1 GB file-size band

@@ -81,13 +81,17 @@ def layer_definitions() -> dict:
 
 
 def run_create_layer_tables(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Create every table (idempotent), load the landed bronze files, report each table."""
+    """Create every missing table, load the landed bronze files into empty ones, report each table.
+
+    Tables that already hold rows stay as they are.
+    """
     lakehouse = Lakehouse(spark)
     definitions = layer_definitions()
     tables.create_tables(lakehouse, definitions)
     for name in schemas.BRONZE:
-        landed = load(spark, source_dir, name)
-        conform(landed, schemas.BRONZE[name]).write.mode("overwrite").insertInto(lakehouse.name(name))
+        if lakehouse.table(name).isEmpty():
+            landed = load(spark, source_dir, name)
+            conform(landed, schemas.BRONZE[name]).write.insertInto(lakehouse.name(name))
     rows = []
     for name, (schema, parts, fmt) in definitions.items():
         rows.append((name, tables.layer_of(name), fmt, lakehouse.location(name), ",".join(parts),

@@ -17,8 +17,6 @@
 
 from __future__ import annotations
 
-import datetime as dt
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -57,13 +55,15 @@ def make_dedup_handler(output: str, seen: str, hours: int = DEDUP_HOURS):
         spark = batch.sparkSession
         winners = first_arrivals(batch).persist()
         try:
-            earliest = winners.agg(F.min("ingestion_timestamp")).first()[0]
+            # Both limits are computed by Spark, in UTC, so the program's own time zone plays no part.
+            since = F.min("ingestion_timestamp") - F.make_dt_interval(hours=F.lit(hours))
+            horizon = winners.agg(F.unix_micros(since).alias("time"), utc_date(since).cast("string").alias("day")).first()
             known = _read_optional(spark, seen)
             fresh = winners
-            if known is not None and earliest is not None:
-                horizon = earliest - dt.timedelta(hours=hours)
-                known = known.filter((F.col("batch_id") < batch_id) & (F.col("seen_date") >= horizon.date())
-                                     & (F.col("first_arrival") >= F.lit(horizon)))
+            if known is not None and horizon["time"] is not None:
+                known = known.filter((F.col("batch_id") < batch_id)
+                                     & (F.col("seen_date") >= F.lit(horizon["day"]).cast("date"))
+                                     & (F.col("first_arrival") >= F.timestamp_micros(F.lit(horizon["time"]))))
                 fresh = winners.join(known.select("event_id"), "event_id", "left_anti")
             fresh = fresh.withColumn("batch_id", F.lit(batch_id).cast("bigint"))
             _overwrite_partition(fresh, output, ["batch_id"])
