@@ -326,16 +326,18 @@ def profile_columns(df: DataFrame, numeric: list[str]) -> DataFrame:
 
 
 def flag_outliers(logs: DataFrame, group: str = "api_source", value: str = "response_time_ms",
-                  sigmas: float = 3.0) -> DataFrame:
+                  sigmas: float = 3.0, salts: int = 16) -> DataFrame:
     """Flag rows more than ``sigmas`` sample standard deviations from their group's mean.
 
     Group statistics come from a partial aggregation (one row per group) joined
-    back NULL-safely; a window over the group would put a dominant source in
-    one task.
+    back NULL-safely. The rows of a group are dealt over ``salts`` copies of its
+    statistics, so a dominant source does not end up in one task.
     """
     stats = logs.groupBy(F.col(group).alias("_g")).agg(
-        F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd"))
-    joined = logs.join(stats, logs[group].eqNullSafe(stats["_g"]), "left")
+        F.avg(value).alias("_mean"), F.stddev_samp(value).alias("_sd")).withColumn(
+        "_copy", F.explode(F.sequence(F.lit(0), F.lit(salts - 1))))
+    dealt = logs.withColumn("_salt", F.pmod(F.xxhash64("log_id", "call_timestamp", value), F.lit(salts)).cast("int"))
+    joined = dealt.join(stats, F.col(group).eqNullSafe(F.col("_g")) & (F.col("_salt") == F.col("_copy")), "left")
     outlier = F.abs(F.col(value) - F.col("_mean")) > sigmas * F.col("_sd")
     return joined.select("log_id", group, "call_timestamp", value,
                          F.coalesce(outlier, F.lit(False)).alias("is_outlier"))

@@ -1,10 +1,10 @@
 """Gap-based sessionization of the click stream.
 
-A window partitioned by user alone would put a dominant user's whole history
-into one task. Instead, sessions are first cut inside (user, hour) slices,
-which spreads a hot user over many tasks, and the resulting segments (a
-number bounded by the hours a user is active, not by the user's event count)
-are then merged across slice boundaries per user.
+A window over raw events would put a dominant user's whole history into one
+task. But events in one span as long as the allowed gap always share a session,
+so events are first combined per user and span, within each task before the
+shuffle. The window then sees one row per span, a number bounded by the time a
+user is active, not by the user's event count.
 """
 
 from __future__ import annotations
@@ -13,7 +13,6 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 SESSION_GAP_SECONDS = 30 * 60
-SLICE_SECONDS = 60 * 60
 
 
 def _cut(df: DataFrame, keys: list[str], start: str, end: str, gap_us: int) -> DataFrame:
@@ -25,8 +24,7 @@ def _cut(df: DataFrame, keys: list[str], start: str, end: str, gap_us: int) -> D
         "_run", F.sum("_brk").over(w.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
 
 
-def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
-                  slice_seconds: int = SLICE_SECONDS) -> DataFrame:
+def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS) -> DataFrame:
     """One row per session: a new session starts after more than ``gap_seconds`` of inactivity.
 
     A gap of exactly ``gap_seconds`` stays in the session. Event time alone
@@ -36,9 +34,8 @@ def user_sessions(events: DataFrame, gap_seconds: int = SESSION_GAP_SECONDS,
     e = events.filter(F.col("user_id").isNotNull() & F.col("event_timestamp").isNotNull()).select(
         "user_id", F.unix_micros("event_timestamp").alias("_t"),
         (F.col("event_type") == "view").alias("_view"))
-    e = e.withColumn("_slice", F.floor(F.col("_t") / (slice_seconds * 1_000_000)))
-    e = _cut(e, ["user_id", "_slice"], "_t", "_t", gap_us)
-    segments = e.groupBy("user_id", "_slice", "_run").agg(
+    span = F.col("_t") - F.pmod(F.col("_t"), F.lit(max(gap_us, 1)))
+    segments = e.groupBy("user_id", span.alias("_span")).agg(
         F.min("_t").alias("_s"), F.max("_t").alias("_e"), F.count(F.lit(1)).alias("_n"),
         F.count_if("_view").alias("_v"))
     segments = _cut(segments, ["user_id"], "_s", "_e", gap_us)

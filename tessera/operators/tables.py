@@ -11,7 +11,7 @@ import datetime as dt
 import math
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, StructType
 
@@ -61,7 +61,8 @@ def apply_retention(df: DataFrame, as_of: dt.datetime, layer: str, time_column:
     return df.filter(F.col(time_column).isNull() | (F.col(time_column) >= F.lit(cutoff)))
 
 
-TARGET_FILE_BYTES = 512 * 1024 * 1024  # middle of the 128 MB .. 1 GB file-size band
+LARGEST_FILE_BYTES = 1 << 30
+TARGET_FILE_BYTES = 960 << 20  # close below the largest size, as sizes are estimates
 
 
 def estimated_row_bytes(df: DataFrame) -> float:
@@ -74,18 +75,18 @@ def estimated_row_bytes(df: DataFrame) -> float:
 
 def compact_table(df: DataFrame, target: str, row_bytes: float, partition_column: str = "ingestion_date",
                   time_column: str = "ingestion_timestamp", target_file_bytes: int = TARGET_FILE_BYTES,
-                  compression: str = "snappy") -> None:
-    """Rewrite ``df`` at ``target`` partitioned by the UTC date of ``time_column``.
+                  compression: str = "snappy", partition: Column | None = None) -> None:
+    """Rewrite ``df`` at ``target`` partitioned by ``partition``, by default the UTC date of ``time_column``.
 
-    Each date gets ceil(bytes / target) output files: rows are spread over that
+    Each partition gets ceil(bytes / target) output files: rows are spread over that
     many salted shuffle partitions (so one large date is written by many tasks)
-    and files roll over at the row count of one target file.
+    and files roll over at the row count of the largest file allowed.
     """
-    dated = df.withColumn(partition_column, utc_date(time_column))
+    dated = df.withColumn(partition_column, utc_date(time_column) if partition is None else partition)
     per_date = {r[0]: r[1] for r in dated.groupBy(partition_column).count().collect()}  # one row per date
     files = {d: max(1, math.ceil(n * row_bytes / target_file_bytes)) for d, n in per_date.items()}
     total = max(1, sum(files.values()))
-    rows_per_file = max(1, int(target_file_bytes / max(row_bytes, 1.0)))
+    rows_per_file = max(1, int(max(target_file_bytes, LARGEST_FILE_BYTES) / max(row_bytes, 1.0)))
     if len(files) > 0:
         counts = F.create_map(*[x for d, n in files.items() if d is not None for x in (F.lit(d), F.lit(n))]) \
             if any(d is not None for d in files) else None
