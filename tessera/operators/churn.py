@@ -72,7 +72,12 @@ def churn_pipeline(reg_param: float = 0.01) -> Pipeline:
 
 
 def fit_churn_model(training: DataFrame, reg_param: float = 0.01) -> PipelineModel:
-    return churn_pipeline(reg_param).fit(training)
+    # The scaler and the regression both read the rows; without this the features are computed twice.
+    training = training.persist()
+    try:
+        return churn_pipeline(reg_param).fit(training)
+    finally:
+        training.unpersist()
 
 
 def held_out_auc(model: PipelineModel, holdout: DataFrame) -> float:
