@@ -17,6 +17,16 @@ SPELLINGS = [
     (r"\bversion (?=\d)", "v"), (r"\bv (?=\d)", "v"),
 ]
 
+# Copyright notices. Running text may also have a line that starts with "copyright holders", so a notice has a
+# sign or year, or is a paragraph whose lines all start with "copyright". It ends where the licence's text begins.
+_START = r"(?m)^[^\p{L}\p{N}\n(©]*"
+SIGNED_NOTICE = _START + (
+    r"(?:copyright[ \t:,]*(?:by[ \t]+)?(?:\(c\)|©|[\[{<(]?(?:\d{4}|yyyy|year)\b)|\(c\)[ \t]*(?:copyright\b|[\[{<]?(?:\d{4}|yyyy|year)\b)"
+    r"|©|all rights reserved)[^\n]*?(?=$|\b(?:permission (?:is|to)|redistribution and use|everyone is permitted)\b)")
+PLAIN_NOTICE = (
+    r"(?m)^(?<![^\r\n]\r?\n)[^\p{L}\p{N}\n]*copyright\b(?![^\n]{120})[^\n]*(?:\n[^\p{L}\p{N}\n]*copyright\b[^\n]*)*"
+    r"(?=\s*\z|\n[^\p{L}\p{N}\n]*(?:\n|\z))")
+
 # Short licences in full and usual one-line notices, by SPDX identifier.
 KNOWN = {
     "MIT": ["""MIT License
@@ -49,7 +59,7 @@ THIS SOFTWARE."""],
 def canonical_lines(text: Column) -> Column:
     """``text`` in lower case with usual spellings, without punctuation and copyright lines; null counts as empty."""
     found = F.lower(F.coalesce(text, F.lit("")))
-    found = F.regexp_replace(found, r"(?m)^[^\p{L}\p{N}\n(©]*(?:copyright\b|\(c\)|©|all rights reserved)[^\n]*$", "")
+    found = F.regexp_replace(F.regexp_replace(found, SIGNED_NOTICE, ""), PLAIN_NOTICE, "")
     found = F.regexp_replace(found, r"[^\p{L}\p{N}\n]+", " ")
     for pattern, replacement in SPELLINGS:
         found = F.regexp_replace(found, pattern, replacement)

@@ -1,5 +1,7 @@
 """Licence lookup on texts made for the tests."""
 
+import textwrap
+
 from tessera.llm.licences import KNOWN, find_licences
 
 SCHEMA = "doc_id bigint, text string, licence string, known string"
@@ -20,3 +22,17 @@ def test_whole_texts_and_notices(spark):
     assert {i: x[1] for i, x in got.items() if x[1]} == {8: ["Apache-2.0", "MIT"]}
     assert find_licences(docs.where("false")).count() == 0
     assert {r.licence for r in find_licences(docs, known={}).collect()} == {None}
+
+
+def test_any_wrapping_and_notice(spark):
+    title, *body = KNOWN["MIT"][0].split("\n")
+    paragraphs = " ".join(body).replace(" The above", "\nThe above").replace(" THE SOFTWARE IS", "\nTHE SOFTWARE IS").split("\n")
+    assert len(paragraphs) == 3
+    notices = ["Copyright (c) 2020 Some One", "Copyright 2020 Some One\nAll rights reserved.", "Copyright Some One\nCopyright Any One", "© Some One"]
+    texts = ["\n\n".join([title, notice, *(textwrap.fill(p, width) for p in paragraphs)])
+             for notice in notices for width in [*range(30, 121), 10_000]]
+    # Words of the licence count, wherever the line breaks are.
+    texts += [t.replace("COPYRIGHT HOLDERS BE", "COPYRIGHT HOLDERS NOT BE") for t in texts if "COPYRIGHT HOLDERS BE" in t]
+    docs = spark.createDataFrame([(i, t, "clash", None) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.licence for r in find_licences(docs).collect()}
+    assert [got[i] for i in range(len(texts))] == [None if "NOT BE" in t else "MIT" for t in texts]
