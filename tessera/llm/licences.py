@@ -1,12 +1,15 @@
 """Licence texts in a corpus, found by the digest of their canonical form.
 
-Case, punctuation, copyright lines, white space and equivalent spellings do not count. The digest of a
-whole text is joined to the digests of known licences, and the digests of its lines to those of known
+Case, punctuation, copyright notices, white space, equivalent spellings, titles and the holder's name do not
+count. The full texts are in the folder ``licence_texts``, named by SPDX identifier; where "only" and "or later"
+share a text, it counts as "only". The digest of a whole text is joined to the digests of known licences, and the digests of its lines to those of known
 notices. Everything is made of Spark's own expressions and needs no shuffle.
 """
 
 from __future__ import annotations
 
+from pathlib import Path
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -22,11 +25,46 @@ SPELLINGS = [
 _START = r"(?m)^[^\p{L}\p{N}\n(©]*"
 SIGNED_NOTICE = _START + (
     r"(?:copyright[ \t:,]*(?:by[ \t]+)?(?:\(c\)|©|[\[{<(]?(?:\d{4}|yyyy|year)\b)|\(c\)[ \t]*(?:copyright\b|[\[{<]?(?:\d{4}|yyyy|year)\b)"
-    r"|©|all rights reserved)[^\n]*?(?=$|\b(?:permission (?:is|to)|redistribution and use|everyone is permitted)\b)")
+    r"|©|all rights reserved)[^\n]*?(?=$|\b(?:permission|redistribution|everyone|free software|free$)\b|(?<=name of author))")
 PLAIN_NOTICE = (
-    r"(?m)^(?<![^\r\n]\r?\n)[^\p{L}\p{N}\n]*copyright\b(?![^\n]{120})[^\n]*(?:\n[^\p{L}\p{N}\n]*copyright\b[^\n]*)*"
+    r"(?m)^(?<![^\r\n]\r?\n)[^\p{L}\p{N}\n]*copyright\b(?! (?:holder|owner|notice|law))(?![^\n]{120})[^\n]*(?:\n[^\p{L}\p{N}\n]*copyright\b[^\n]*)*"
     r"(?=\s*\z|\n[^\p{L}\p{N}\n]*(?:\n|\z))")
 
+# Parts of whole texts that differ between copies of one licence: a word that such texts hold, then patterns and
+# replacements. They apply after white space and punctuation became single spaces.
+TEMPLATES = {
+    "redistributions": [
+        (r"\b[1-4a-d] (?=redistributions (?:of|in) |neither the name)", ""),
+        (r"neither the names? of .{1,200}? nor the names? of (?:its|any|their|other) contributors",
+         "neither the name of the copyright holder nor the names of its contributors"),
+        (r"provided by .{1,200}? as is and any express", "provided by the copyright holder and contributors as is and any express"),
+        (r"in no event shall .{1,200}? be liable for any direct", "in no event shall the copyright holder be liable for any direct"),
+    ],
+    "license": [
+        *SPELLINGS,  # again, for words that a line break parted
+        (r"\bhttps\b", "http"),
+        (r"(?:51 franklin|59 temple|675 mass) .{1,60}? usa\b", " "),
+        (r"\bcopyright (?:c )?\w{2,4} name of author\b", " "),
+        (r"\bif not (?:see http www gnu org licenses|write to the free software foundation inc)\b", " "),
+        (r"\bfree software foundation(?: inc)?\b|\bhttp (?:www )?fsf org\b|\ball rights reserved\b", " "),
+        (r"\blibrary general public\b", "lesser general public"),
+        (r" for more information please refer to http unlicense org$", ""),
+    ],
+}
+
+# Titles that may stand above a text, or be missing.
+TITLES = {
+    "MIT": ["MIT License", "The MIT License", "The MIT License (MIT)", "MIT"],
+    "ISC": ["ISC License", "The ISC License", "ISC License (ISC)", "ISC"],
+    "BSD-2-Clause": ["BSD 2-Clause License", "The BSD 2-Clause License", 'BSD 2-Clause "Simplified" License', "Simplified BSD License", "BSD License"],
+    "BSD-3-Clause": ["BSD 3-Clause License", "The BSD 3-Clause License", 'BSD 3-Clause "New" or "Revised" License', "New BSD License", "BSD License"],
+    "BSL-1.0": ["Boost Software License - Version 1.0 - August 17th, 2003"],
+    "CC0-1.0": ["Creative Commons Legal Code"],
+    "Unlicense": ["The Unlicense", "Unlicense"],
+    "Zlib": ["zlib License", "The zlib License"],
+}
+TERMS_END = "END OF TERMS AND CONDITIONS"
+
 # Short licences in full and usual one-line notices, by SPDX identifier.
 KNOWN = {
     "MIT": ["""MIT License
@@ -66,8 +104,40 @@ def canonical_lines(text: Column) -> Column:
     return found
 
 
+def _one_line(text: Column) -> Column:
+    return F.trim(F.regexp_replace(text, r"\s+", " "))
+
+
 def _digest(text: Column) -> Column:
-    return F.sha2(F.trim(F.regexp_replace(text, r"\s+", " ")), 256)
+    return F.sha2(_one_line(text), 256)
+
+
+def _whole_digest(line: Column) -> Column:
+    """Digest of a whole text, given as one line, without the parts that differ between copies of a licence."""
+    for word, changes in TEMPLATES.items():
+        changed = line
+        for pattern, replacement in changes:
+            changed = F.regexp_replace(changed, pattern, replacement)
+        line = F.when(line.contains(word), changed).otherwise(line)
+    return _digest(line)
+
+
+def known_licences() -> dict[str, list[str]]:
+    """Every known licence with its notices and the forms in which its full text is usually found."""
+    found = {name: list(texts) for name, texts in KNOWN.items()}
+    for file in sorted((Path(__file__).parent / "licence_texts").glob("*.txt")):
+        found.setdefault(file.stem, []).append(file.read_text(encoding="utf-8"))
+    for name, texts in found.items():
+        for text in list(texts):
+            first, _, body = text.partition("\n")
+            if body and name in TITLES:
+                body = body if first in TITLES[name] else text
+                texts += [body, *(f"{title}\n\n{body}" for title in TITLES[name])]
+            # Instructions for using a licence follow its terms and are often left out.
+            terms, end, _ = text.partition(TERMS_END)
+            if end:
+                texts += [terms, terms + end]
+    return found
 
 
 def find_licences(docs: DataFrame, known: dict[str, list[str]] | None = None,
@@ -78,16 +148,18 @@ def find_licences(docs: DataFrame, known: dict[str, list[str]] | None = None,
     that are a known notice. A text without words has no licence. Repeated rows and rows without an id are
     answered like others; extra columns of ``docs`` are ignored.
     """
-    pairs = [(name, text) for name, texts in (KNOWN if known is None else known).items() for text in texts]
+    pairs = [(name, text) for name, texts in (known_licences() if known is None else known).items() for text in texts]
     table = docs.sparkSession.createDataFrame(pairs, "licence string, known string")
-    table = table.select("licence", _digest(canonical_lines(F.col("known"))).alias("canonical_sha256")).dropDuplicates(["canonical_sha256"])
-    names = {r.canonical_sha256: r.licence for r in table.collect()}
+    table = table.select("licence", canonical_lines(F.col("known")).alias("_lines")).select(
+        "licence", _digest(F.col("_lines")).alias("line_sha256"), _one_line(F.col("_lines")).alias("_line"))
+    names = {r.line_sha256: r.licence for r in table.select("line_sha256", "licence").collect()}
+    table = table.select("licence", _whole_digest(F.col("_line")).alias("canonical_sha256")).dropDuplicates(["canonical_sha256"])
     lookup = F.create_map(*[F.lit(x) for pair in names.items() for x in pair]) if names else F.create_map().cast("map<string,string>")
     rows = docs.select(F.col(id_col), canonical_lines(F.col(text_col)).alias("_lines"))
     lines = F.transform(F.split("_lines", "\n"), _digest)
-    rows = rows.select(
-        id_col, _digest(F.col("_lines")).alias("canonical_sha256"),
+    rows = rows.withColumn("_line", _one_line(F.col("_lines"))).select(
+        id_col, _whole_digest(F.col("_line")).alias("canonical_sha256"),
         F.array_sort(F.array_distinct(F.filter(F.transform(lines, lambda d: F.try_element_at(lookup, d)),
                                                lambda name: name.isNotNull()))).alias("notices"))
-    # The known licences are a short list given by the caller.
+    # The known licences are a short list.
     return rows.join(F.broadcast(table), "canonical_sha256", "left").select(id_col, "canonical_sha256", "licence", "notices")

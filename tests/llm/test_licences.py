@@ -1,8 +1,9 @@
 """Licence lookup on texts made for the tests."""
 
+import re
 import textwrap
 
-from tessera.llm.licences import KNOWN, find_licences
+from tessera.llm.licences import KNOWN, find_licences, known_licences
 
 SCHEMA = "doc_id bigint, text string, licence string, known string"
 
@@ -36,3 +37,26 @@ def test_any_wrapping_and_notice(spark):
     docs = spark.createDataFrame([(i, t, "clash", None) for i, t in enumerate(texts)], SCHEMA)
     got = {r.doc_id: r.licence for r in find_licences(docs).collect()}
     assert [got[i] for i in range(len(texts))] == [None if "NOT BE" in t else "MIT" for t in texts]
+
+
+def test_full_texts_of_common_licences(spark):
+    known = {name: texts for name, texts in known_licences().items() if max(map(len, texts)) > 500}
+    assert {"Apache-2.0", "BSD-2-Clause", "BSD-3-Clause", "GPL-2.0-only", "GPL-3.0-only", "LGPL-2.1-only", "MIT", "MPL-2.0"} <= set(known)
+    want, texts = [], []
+    for name, forms in known.items():
+        full = max(forms, key=len)
+        paragraphs = re.split(r"\n\s*\n", full)
+        wrapped = ["\n\n".join(textwrap.fill(p, width, break_long_words=False) for p in paragraphs) for width in (60, 79, 100)]
+        texts += [full, *wrapped, full + " more", full[:len(full) // 2]]
+        want += [name] * 4 + [None] * 2
+    bsd = max(known["BSD-3-Clause"], key=len)
+    # The organisation and its notice are made up for the test.
+    texts.append("Copyright (c) 2001, Example Works\nAll rights reserved.\n\n" + bsd.partition("\n\n")[2].replace(
+        "the copyright holder nor", "Example Works nor").replace("1. ", "* ").replace("2. ", "* ").replace("3. ", "* "))
+    gpl = max(known["GPL-2.0-only"], key=len)
+    texts += [gpl.replace("51 Franklin Street, Fifth Floor, Boston, MA 02110-1301 USA", "59 Temple Place, Suite 330, Boston, MA  02111-1307  USA"),
+              gpl.partition("END OF TERMS")[0]]
+    want += ["BSD-3-Clause", "GPL-2.0-only", "GPL-2.0-only"]
+    docs = spark.createDataFrame([(i, t, "clash", None) for i, t in enumerate(texts)], SCHEMA)
+    got = {r.doc_id: r.licence for r in find_licences(docs).collect()}
+    assert [(i, w, got[i]) for i, w in enumerate(want) if got[i] != w] == []
