@@ -2,9 +2,9 @@
 
 Vectors are lifted to unit length so that the largest inner product is the smallest distance. Rows are dealt
 evenly into blocks; each task holds one block of rows and one of queries, so copies of a vector make no
-task larger. A table cuts a few random projections into slots; a bucket is one slot of each. For a neighbour
-at the usual distance, the chance to lie in a bucket follows from the query's place in the slots. A query
-visits buckets in falling order of that chance until the sum reaches ``SUCCESS``. Candidates of all tables
+task larger. A table cuts a few random projections into slots; a bucket is one slot of each. A sample of the
+rows bounds how far the last neighbour wanted by each query can be. For a neighbour at that distance, the
+chance to lie in a bucket follows from the query's place in the slots. A query visits buckets in falling order of that chance until the sum reaches ``SUCCESS``. Candidates of all tables
 are ranked by their exact inner products.
 """
 
@@ -21,6 +21,7 @@ TABLES, PROJECTIONS, SLOT = 2, 4, 1.5
 SUCCESS = 0.93               # chance of each table to find a neighbour; both miss far less often than either
 ROW_BLOCK, QUERY_BLOCK = 16_384, 4096
 _STEP, _LEAST = 256, 128
+_SAMPLE = 2048                # rows that bound the distance of a query's neighbours
 _RESULT = "query_id bigint, vec_id bigint, score double"
 _erf = np.vectorize(erf, otypes=[float])
 
@@ -31,7 +32,7 @@ def _below(x: np.ndarray) -> np.ndarray:
     return np.interp(x, grid, (1 + _erf(grid / np.sqrt(2))) / 2)
 
 
-def _visits(rows: np.ndarray, queries: np.ndarray, distance: float, seed: int) -> tuple[list[np.ndarray], np.ndarray]:
+def _visits(rows: np.ndarray, queries: np.ndarray, distance: np.ndarray, seed: int) -> tuple[list[np.ndarray], np.ndarray]:
     """Rows of each bucket of one table, and which buckets each query visits."""
     rng = np.random.default_rng(seed)
     lines, shift = rng.normal(size=(rows.shape[1], PROJECTIONS)), rng.uniform(0, SLOT, PROJECTIONS)
@@ -39,7 +40,7 @@ def _visits(rows: np.ndarray, queries: np.ndarray, distance: float, seed: int) -
     buckets, member, sizes = np.unique(slots, axis=0, return_inverse=True, return_counts=True)
     groups = np.split(np.argsort(member.ravel(), kind="stable"), np.cumsum(sizes)[:-1])
     places = (queries @ lines + shift)[:, None, :]
-    low = buckets[None] * SLOT
+    low, distance = buckets[None] * SLOT, distance[:, None, None]
     chance = np.prod(_below((low + SLOT - places) / distance) - _below((low - places) / distance), axis=2)
     order = np.argsort(-chance, axis=1)
     ranked = np.take_along_axis(chance, order, axis=1)
@@ -66,11 +67,13 @@ def _search(top: int, largest: float):
             unit = rows / largest
             unit = np.column_stack([unit, np.sqrt(np.maximum(1 - (unit * unit).sum(axis=1), 0))])
             asked = np.column_stack([queries / np.linalg.norm(queries, axis=1, keepdims=True), np.zeros(len(queries))])
-            # The usual distance of the last neighbour wanted, from the first queries.
-            near = np.sort(2 - 2 * asked[:_STEP] @ unit.T, axis=1)[:, min(top, len(rows) - 1)]
-            distance = max(float(np.sqrt(np.maximum(np.median(near), 0))), 0.05)
+            sample = unit[::-(-len(unit) // _SAMPLE)]
             for begin in range(0, len(queries), _STEP):
                 part = slice(begin, begin + _STEP)
+                # The last neighbour wanted is at most as far as that among some of the rows. Each query has its own
+                # bound: those with many copies say nothing about the others.
+                near = np.partition(2 - 2 * asked[part] @ sample.T, min(top, len(sample) - 1), axis=1)[:, min(top, len(sample) - 1)]
+                distance = np.maximum(np.sqrt(np.maximum(near, 0)), 0.05)
                 scores = np.full((len(queries[part]), len(rows)), -np.inf)
                 for seed in range(TABLES):
                     groups, visited = _visits(unit, asked[part], distance, seed)

@@ -34,5 +34,27 @@ def test_recall_order_and_ties(spark, monkeypatch, rows, scaled):
     assert hits >= 0.93 * len(got) * min(20, rows - 1)
 
 
+def test_recall_of_single_rows_among_groups_of_copies(spark):
+    rows = 6000
+    rng = np.random.default_rng(7)
+    data = rng.normal(size=(rows, 24)).astype(np.float32)
+    data /= np.linalg.norm(data, axis=1, keepdims=True)
+    group = rng.permutation(rows)
+    data[group[:2000]] = data[group[0]]
+    for start in range(2000, 4000, 100):
+        data[group[start:start + 100]] = data[group[start]]
+    frame = spark.createDataFrame([(i, v.tolist(), "clash") for i, v in enumerate(data)], SCHEMA)
+    got = {}
+    for r in neighbours.nearest(frame).collect():
+        got.setdefault(r.query_id, []).append(r.score)
+    exact = data.astype(np.float64)
+    single = [i for i in group[4000:].tolist() if i % 20 == 0]
+    hits = 0
+    for query in single:
+        best = np.sort(np.delete(exact @ exact[query], query))[::-1][:20]
+        hits += sum(score >= best[-1] - 1e-9 for score in got[query])
+    assert hits >= 0.93 * 20 * len(single)
+
+
 def test_empty_table(spark):
     assert neighbours.nearest(spark.createDataFrame([], SCHEMA)).count() == 0
