@@ -96,7 +96,7 @@ def assign_shards(rows: DataFrame, columns: Sequence[str], shards: int, id_col:
     return numbered.withColumn("slot", number - start).drop("_place", "_number")
 
 
-def write_shards(docs: DataFrame, assigned: DataFrame, path: str, id_col: str = "doc_id") -> None:
-    """Write ``docs`` to one folder per shard, in the order of ``assigned``."""
-    ordered = docs.join(assigned.select(id_col, "shard", "slot"), id_col).repartitionByRange("shard", "slot")
+def write_shards(assigned: DataFrame, path: str) -> None:
+    """Write the rows of ``assign_shards``, with all their columns, to one folder per shard, in the order of their slots."""
+    ordered = assigned.repartitionByRange("shard", "slot")
     ordered.sortWithinPartitions("shard", "slot").write.partitionBy("shard").parquet(path)

@@ -35,7 +35,16 @@ def test_shards_are_even_and_gapless(spark, rows, tmp_path):
     assert {(r.shard, r.slot) for r in got} == {(s, i) for s, n in counts.items() for i in range(n)}
     if rows > 100:
         path = os.path.join(tmp_path, "shards")
-        write_shards(docs, found, path)
+        write_shards(found, path)
         assert spark.read.parquet(path).groupBy("shard").count().count() == 16
         # A filter on one column needs only a few shards.
         assert len({r.shard for r in got if r.lang == "l-3"}) <= 9
+
+
+def test_rows_without_id_and_repeated_ids_are_written_once(spark, tmp_path):
+    rows = [(None, 1, "a", "x"), (None, 2, "b", "y"), (5, 3, "a", "p"), (5, 4, "b", "q"), (5, 4, "b", "q"), (6, 5, None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, size bigint, lang string, text string")
+    path = os.path.join(tmp_path, "shards")
+    write_shards(assign_shards(docs, ["size", "lang"], 2), path)
+    written = spark.read.parquet(path).select(docs.columns).collect()
+    assert Counter(map(tuple, written)) == Counter(rows)
