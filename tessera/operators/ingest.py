@@ -20,10 +20,16 @@ from tessera.functions import parse_loose_time
 from tessera.functions.columns import parse_date
 
 
+def read_json(value: Column, schema: StructType | str) -> Column:
+    """JSON text read as ``schema``; no object, or an object followed by other text, counts as unreadable."""
+    text = F.when(F.rtrim(value, F.lit(" \t\r\n")).endswith("}"), value)
+    return F.from_json(text, schema, {
+        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+
+
 def decode_json(records: DataFrame, payload: StructType, keep: tuple[str, ...] = ()) -> DataFrame:
     """``payload`` fields as top-level columns, plus the record columns named in ``keep``."""
-    parsed = F.from_json(F.col("value").cast("string"), payload, {
-        "mode": "PERMISSIVE", "allowSingleQuotes": "false", "allowNonNumericNumbers": "false"})
+    parsed = read_json(F.col("value").cast("string"), payload)
     return records.select(parsed.alias("_payload"), *keep).select("_payload.*", *keep)
 
 

@@ -1,4 +1,4 @@
-"""Jobs on the cleaned click stream: cleaning itself, sales, cohorts, customer scores and the purchase funnel."""
+"""Jobs on the cleaned click stream: cleaning, erasure, sales, cohorts, scores, the purchase funnel and predictions."""
 
 from __future__ import annotations
 
@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tessera import schemas
 from tessera.catalog import Lakehouse
-from tessera.operators import cleaning, commerce, dims
-from tessera.plans.common import load
-from tessera.session import checkpoint_root
+from tessera.operators import cleaning, commerce, dims, erasure, predict
+from tessera.plans.common import load, utc_datetime
+from tessera.session import checkpoint_root, new_run_dir
 
 SEGMENTS_AS_OF = "2025-07-01"
+PREDICTION_AS_OF = "2025-06-24"
 
 
 def cleaned_events(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -55,3 +56,23 @@ def run_purchase_funnel(spark: SparkSession, source_dir: str) -> DataFrame:
     """Journeys from view to click to purchase per product category."""
     products = dims.dim_product(load(spark, source_dir, "bronze_products"))
     return commerce.purchase_funnel(cleaned_events(spark, source_dir), products)
+
+
+def run_erase_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Personal rows of deleted customers left out of three tables written anew; rows erased per table."""
+    frames = {name: load(spark, source_dir, name) for name in erasure.TABLES}
+    return erasure.erase_customers(frames, new_run_dir(spark, "erase_customers"))
+
+
+def run_demand_forecast(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Units of every product that customers will buy in the next seven days."""
+    events, products = cleaned_events(spark, source_dir), load(spark, source_dir, "bronze_products")
+    checkpoint_root(spark)
+    return predict.demand_forecast(events, products, utc_datetime(PREDICTION_AS_OF))
+
+
+def run_product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Ten products for every customer that they have not bought yet."""
+    events, products = cleaned_events(spark, source_dir), dims.dim_product(load(spark, source_dir, "bronze_products"))
+    checkpoint_root(spark)
+    return predict.recommend_products(events, products, utc_datetime(PREDICTION_AS_OF))
