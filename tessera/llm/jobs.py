@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    automaton, curve_shards, exact_dedup, licences, near_dedup, neighbours, packing, perspectives, toxicity, warc)
+    automaton, curve_shards, exact_dedup, fingerprints, licences, near_dedup, neighbours, packing, perspectives,
+    source_divergence, toxicity, warc)
 from tessera.llm.tokens import read_tokenizer
 from tessera.plans.common import load
 
@@ -79,3 +80,13 @@ def run_encoding(spark: SparkSession, source_dir: str) -> DataFrame:
 def run_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     """The 20 nearest vectors of every twentieth embedding."""
     return neighbours.nearest(load(spark, source_dir, "embeddings"))
+
+
+def run_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Fingerprint of every document and its component of near-equal fingerprints."""
+    return fingerprints.near_fingerprints(load(spark, source_dir, "documents"))
+
+
+def run_source_divergence(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How far the sources of each language differ, and the terms that set each apart."""
+    return source_divergence.divergence(load(spark, source_dir, "documents"))

@@ -144,3 +144,13 @@ def _join_words(words: np.ndarray, width: int) -> np.ndarray:
     for k in range(width):
         total = total * np.uint64(_BASE) + words[k:len(words) - width + 1 + k]
     return mix(total + np.uint64(width))
+
+
+def spaced_pieces(data: bytes, size: int = WINDOW) -> Iterator[bytes]:
+    """``data`` in pieces of about ``size`` bytes, each but the first starting at a space (0x20)."""
+    start = 0
+    while start < len(data):
+        end = data.find(b" ", start + size)
+        end = end if end >= 0 else len(data)
+        yield data[start:end]
+        start = end
