@@ -6,9 +6,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tessera.llm import (
-    automaton, curve_shards, exact_dedup, fingerprints, licences, near_dedup, neighbours, packing, perspectives,
+    alignment, automaton, curve_shards, exact_dedup, fingerprints, licences, near_dedup, neighbours, packing, perspectives,
     source_divergence, toxicity, warc)
-from tessera.llm.tokens import read_tokenizer
+from tessera.llm.tokens import read_pieces, read_tokenizer
 from tessera.plans.common import load
 
 
@@ -82,6 +82,12 @@ def run_neighbours(spark: SparkSession, source_dir: str) -> DataFrame:
     return neighbours.nearest(load(spark, source_dir, "embeddings"))
 
 
+def run_alignment(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Tokens of two tokenizers aligned in every document, and how well they agree with the corpus."""
+    return alignment.align_documents(load(spark, source_dir, "documents"), read_tokenizer("byte_bpe_50k.json"),
+                                     read_pieces("piece_bpe_32k.model"))
+
+
 def run_fingerprints(spark: SparkSession, source_dir: str) -> DataFrame:
     """Fingerprint of every document and its component of near-equal fingerprints."""
     return fingerprints.near_fingerprints(load(spark, source_dir, "documents"))

@@ -21,6 +21,12 @@ def read_tokenizer(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
+def read_pieces(name: str, folder: str | None = None) -> bytes:
+    """Content of the binary piece model ``name``; ``folder`` defaults to the environment's TOKENIZER_DIR."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), "rb") as file:
+        return file.read()
+
+
 def byte_symbols() -> dict[str, int]:
     """The printable character that stands for each byte in byte-level vocabularies."""
     plain = [*range(0x21, 0x7F), *range(0xA1, 0xAD), *range(0xAE, 0x100)]
@@ -29,9 +35,11 @@ def byte_symbols() -> dict[str, int]:
 
 
 @lru_cache(maxsize=2)
-def text_encoder(content: str) -> Callable[[str], np.ndarray]:
+def text_encoder(content: str, special_tokens: bool = True) -> Callable[[str], np.ndarray]:
     """A function from text to its ids (uint32) for the tokenizer file ``content``.
 
+    Without ``special_tokens`` their strings in a text are ordinary text.
+
     The ids of a byte-level vocabulary follow its merge order, so they serve as ranks for the faster
     encoder. Texts that its pattern engine gives up on go through the original one.
     """
@@ -41,11 +49,12 @@ def text_encoder(content: str) -> Callable[[str], np.ndarray]:
     ranks = {bytes(symbols[c] for c in token): i for token, i in spec["model"]["vocab"].items() if token not in special}
     fast = tiktoken.Encoding("byte-level", pat_str=PATTERN, mergeable_ranks=ranks, special_tokens=special)
     exact = Tokenizer.from_str(content)
-    names = set(special)
+    exact.encode_special_tokens = not special_tokens
+    names = set(special) if special_tokens else set()
 
     def encode(text: str) -> np.ndarray:
         try:
-            return fast.encode_to_numpy(text, allowed_special=names)
+            return fast.encode_to_numpy(text, allowed_special=names, disallowed_special=())
         except ValueError:
             return np.array(exact.encode(text, add_special_tokens=False).ids, np.uint32)
 
