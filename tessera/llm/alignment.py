@@ -95,10 +95,6 @@ class Aligner:
         self.spaced = [np.array([x[:1] == b" " for x in v]) for v in (self.bytes_a, self.bytes_b)]
         self.windows = _Windows(self.align_window)
 
-    def encode_b(self, part: str) -> np.ndarray:
-        """Ids of a text that starts with a space, which the model itself puts before what it encodes."""
-        return np.array(self.model_b.encode(part[1:]), np.int64)
-
     def align_window(self, window: tuple[int, ...]) -> tuple[int, bytes, str]:
         """Number of groups, links and written groups of a window: the number of its A ids, these, then its B ids."""
         first_b = window[0] + 1
@@ -122,11 +118,12 @@ class Aligner:
         """Tokens of A and of B, groups, the digest of the written groups, and the links of ``text``."""
         counts, digest, links = [0, 0, 0], hashlib.sha256(), []
         for part in parts(" " + text if text else ""):
-            ids = self.encode_a(part), self.encode_b(part)
-            data = part.encode()
-            if any(b"".join(map(v.__getitem__, x.tolist())) != data for v, x in zip((self.bytes_a, self.bytes_b), ids)):
+            a, data = self.encode_a(part), part.encode()
+            ids = a.tolist(), self.model_b.encode(part[1:])  # the model puts a space before the rest
+            # Byte-level tokens can only leave bytes out; pieces may also stand for other bytes.
+            if self.sizes[0][a].sum() != len(data) or b"".join(map(self.bytes_b.__getitem__, ids[1])) != data:
                 return 0, 0, 0, "", np.zeros(0, np.int64)
-            found = [self.windows[w] for w in self.cut(*ids)]
+            found = list(map(self.windows.__getitem__, self.cut(*ids)))
             written = ";".join([w[2] for w in found])
             digest.update((";" + written if links else written).encode())
             links.append(b"".join([w[1] for w in found]))
@@ -134,16 +131,17 @@ class Aligner:
                 counts[k] += n
         return *counts, digest.hexdigest() if links else "", np.frombuffer(b"".join(links), np.int64)
 
-    def cut(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[int, ...]]:
+    def cut(self, a: list[int], b: list[int]) -> Iterator[tuple[int, ...]]:
         """The windows between anchors: places where a token of each side starts with a space at the same byte."""
         marked, starts = [], []
-        for ids, sizes, spaced in zip((a, b), self.sizes, self.spaced):
+        for tokens, sizes, spaced in zip((a, b), self.sizes, self.spaced):
+            ids = np.array(tokens)
             at = np.flatnonzero(spaced[ids])
             marked.append(at)
             starts.append((np.cumsum(sizes[ids]) - sizes[ids])[at])
-        _, in_a, in_b = np.intersect1d(*starts, assume_unique=True, return_indices=True)
-        cuts_a, cuts_b = marked[0][in_a].tolist() + [len(a)], marked[1][in_b].tolist() + [len(b)]
-        a, b = a.tolist(), b.tolist()
+        place = np.minimum(np.searchsorted(starts[1], starts[0]), len(starts[1]) - 1)
+        shared = starts[1][place] == starts[0]
+        cuts_a, cuts_b = marked[0][shared].tolist() + [len(a)], marked[1][place[shared]].tolist() + [len(b)]
         for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
             yield (k - i, *a[i:k], *b[j:m])
 

@@ -85,7 +85,7 @@ def test_parts_give_the_ids_of_whole_texts(texts, size):
         assert "".join(cut) == " " + text
         assert [i for p in cut for i in aligner.encode_a(p).tolist()] == first.encode(" " + text, add_special_tokens=False).ids
         if "▁" not in text:
-            assert [i for p in cut for i in aligner.encode_b(p).tolist()] == second.encode(text)
+            assert [i for p in cut for i in aligner.model_b.encode(p[1:])] == second.encode(text)
 
 
 def test_empty_table(spark):
