@@ -32,8 +32,8 @@ from tessera.llm.tables import stored
 from tessera.llm.tokens import byte_symbols, text_encoder
 
 PART = 1 << 20          # characters tokenised at a time
-KEPT_WINDOWS = 200_000  # windows that a task remembers
-LONG_WINDOW = 64        # longer ones are not remembered
+KEPT_WINDOWS = 100_000  # a task remembers up to twice as many windows
+LONG_WINDOW = 256       # those with more bytes of ids are not remembered
 _CUT = re.compile(r"(?<=\S) (?=\S)")
 _ALIGNED = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigint, groups_sha256 string, "
             "links array<bigint>")
@@ -42,16 +42,17 @@ _RESULT = ("doc_id bigint, n_a bigint, n_b bigint, n_groups bigint, n_links bigi
 
 
 class _Windows(dict):
-    """Groups of windows by their ids; starts anew when full."""
+    """Groups of windows by their ids. When full, it starts anew but still knows what it held before."""
 
     def __init__(self, align: Callable):
         super().__init__()
-        self.align = align
+        self.align, self.before = align, {}
 
-    def __missing__(self, window: tuple[int, ...]):
-        found = self.align(window)
-        if len(window) <= LONG_WINDOW:
+    def __missing__(self, window: tuple[bytes, bytes]):
+        found = self.before.get(window) or self.align(*(array("i", ids) for ids in window))
+        if len(window[0]) + len(window[1]) <= LONG_WINDOW:
             if len(self) >= KEPT_WINDOWS:
+                self.before = dict(self)
                 self.clear()
             self[window] = found
         return found
@@ -95,13 +96,12 @@ class Aligner:
         self.spaced = [np.array([x[:1] == b" " for x in v]) for v in (self.bytes_a, self.bytes_b)]
         self.windows = _Windows(self.align_window)
 
-    def align_window(self, window: tuple[int, ...]) -> tuple[int, bytes, str]:
-        """Number of groups, links and written groups of a window: the number of its A ids, these, then its B ids."""
-        first_b = window[0] + 1
+    def align_window(self, ids_a: Iterable[int], ids_b: Iterable[int]) -> tuple[int, bytes, str]:
+        """Number of groups, links and written groups of a window."""
         (sizes_a, sizes_b), (names_a, names_b), base = self.lengths, self.names, len(self.bytes_b)
         groups, links, run_a, run_b = [], [], [], []
-        following, ahead = iter(window[first_b:]), 0
-        for a in window[1:first_b]:
+        following, ahead = iter(ids_b), 0
+        for a in ids_a:
             run_a.append(names_a[a])
             ahead += sizes_a[a]  # by how many bytes the A tokens so far lead over the B tokens
             while ahead > 0:
@@ -118,32 +118,34 @@ class Aligner:
         """Tokens of A and of B, groups, the digest of the written groups, and the links of ``text``."""
         counts, digest, links = [0, 0, 0], hashlib.sha256(), []
         for part in parts(" " + text if text else ""):
-            a, data = self.encode_a(part), part.encode()
-            ids = a.tolist(), self.model_b.encode(part[1:])  # the model puts a space before the rest
+            data, a, b = part.encode(), self.encode_a(part), self.model_b.encode(part[1:])  # B puts a space before the rest
             # Byte-level tokens can only leave bytes out; pieces may also stand for other bytes.
-            if self.sizes[0][a].sum() != len(data) or b"".join(map(self.bytes_b.__getitem__, ids[1])) != data:
+            if self.sizes[0][a].sum() != len(data) or b"".join(map(self.bytes_b.__getitem__, b)) != data:
                 return 0, 0, 0, "", np.zeros(0, np.int64)
-            found = list(map(self.windows.__getitem__, self.cut(*ids)))
+            found = list(map(self.windows.__getitem__, self.cut(a.astype(np.int32), np.array(b, np.int32))))
             written = ";".join([w[2] for w in found])
             digest.update((";" + written if links else written).encode())
             links.append(b"".join([w[1] for w in found]))
-            for k, n in enumerate((len(ids[0]), len(ids[1]), sum([w[0] for w in found]))):
+            for k, n in enumerate((len(a), len(b), sum([w[0] for w in found]))):
                 counts[k] += n
         return *counts, digest.hexdigest() if links else "", np.frombuffer(b"".join(links), np.int64)
 
-    def cut(self, a: list[int], b: list[int]) -> Iterator[tuple[int, ...]]:
-        """The windows between anchors: places where a token of each side starts with a space at the same byte."""
+    def cut(self, a: np.ndarray, b: np.ndarray) -> Iterator[tuple[bytes, bytes]]:
+        """The ids of the windows between anchors, as 32-bit integers.
+
+        Anchors are places where a token of each side starts with a space at the same byte.
+        """
         marked, starts = [], []
-        for tokens, sizes, spaced in zip((a, b), self.sizes, self.spaced):
-            ids = np.array(tokens)
+        for ids, sizes, spaced in zip((a, b), self.sizes, self.spaced):
             at = np.flatnonzero(spaced[ids])
-            marked.append(at)
+            marked.append(4 * at)
             starts.append((np.cumsum(sizes[ids]) - sizes[ids])[at])
         place = np.minimum(np.searchsorted(starts[1], starts[0]), len(starts[1]) - 1)
         shared = starts[1][place] == starts[0]
+        a, b = a.tobytes(), b.tobytes()
         cuts_a, cuts_b = marked[0][shared].tolist() + [len(a)], marked[1][place[shared]].tolist() + [len(b)]
         for i, k, j, m in zip(cuts_a, cuts_a[1:], cuts_b, cuts_b[1:]):
-            yield (k - i, *a[i:k], *b[j:m])
+            yield a[i:k], b[j:m]
 
 
 @lru_cache(maxsize=1)
