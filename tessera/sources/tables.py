@@ -6,8 +6,6 @@ location: a Parquet folder, a single Parquet file or a glob.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -32,6 +30,12 @@ def read_table(spark: SparkSession, name_or_path: str, fmt: str = "parquet",
     return reader.load(name_or_path)
 
 
+def _is_file(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` names one file, in any store that the session can read."""
+    location = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return location.getFileSystem(spark._jsc.hadoopConfiguration()).isFile(location)
+
+
 def read_stream_table(spark: SparkSession, path: str, schema: StructType,
                       fmt: str = "parquet", max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming scan of the files at ``path`` with a fixed schema.
@@ -42,8 +46,7 @@ def read_stream_table(spark: SparkSession, path: str, schema: StructType,
     reader = spark.readStream.format(fmt).schema(schema)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    local = path[len("file:"):] if path.startswith("file:") else path
-    if "://" not in local and os.path.isfile(local):
-        folder, name = os.path.split(local)
-        return reader.option("pathGlobFilter", name).load(folder)
+    if _is_file(spark, path):
+        folder, _, name = path.rpartition("/")
+        return reader.option("pathGlobFilter", name).load(folder or ".")
     return reader.load(path)
