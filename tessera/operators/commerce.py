@@ -72,10 +72,11 @@ def level_bounds(customers: DataFrame, value: str, total: int) -> list:
     """The values that a customer must exceed to reach level 2, 3, ... ``LEVELS``.
 
     A level counts the customers with a smaller value, so its bound is the value at a fixed place of the
-    sorted column: ``LEVELS - 1`` rows, whatever the number of customers.
+    sorted column: ``LEVELS - 1`` rows, whatever the number of customers. The id is part of the order so that
+    a value that many customers share is sorted by several tasks.
     """
     places = [-(-level * total // LEVELS) for level in range(1, LEVELS)]
-    placed = global_row_number(customers.select(value), [F.col(value)], "place").where(F.col("place").isin(places))
+    placed = global_row_number(customers.select(value, "user_id"), [F.col(value), F.col("user_id")], "place").where(F.col("place").isin(places))
     found = {row["place"]: row[value] for row in placed.collect()}
     return [found[place] for place in places]
 
