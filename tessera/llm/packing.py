@@ -1,62 +1,128 @@
-"""Packing of token sequences by reciprocal classes, without padding.
+"""Harmonic packing of token sequences, without padding.
 
-A document's tokens are cut into pieces of ``capacity / n`` tokens for n = 1, 2, 4, 8 and so on, largest
-first, so ``n`` pieces of a class fill a sequence exactly. Every task fills sequences from its own pieces.
-What is left of a class, fewer than ``n`` pieces per task, is put together over all tasks; the last few
-of those form shorter sequences whose length is again a power of two. The price is that the end of a
-document is cut into a few short pieces.
+A document of n tokens belongs to class k = capacity // n: k documents of its class fit a sequence, whatever
+their exact lengths. Every task gathers the documents of each class and fills sequences with k of them at a
+time. The room that is left in such a sequence takes the head of the task's next document, so about one
+document a sequence is cut and all others that fit a sequence stay whole. Tasks share nothing: what a task's
+classes still hold at its end makes its last sequences, of which the final ones have a power of two as length.
 """
 
 from __future__ import annotations
 
 import zlib
+from collections import defaultdict
 from collections.abc import Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tessera.llm.tables import sent_if_small, stored
 from tessera.llm.tokens import text_encoder
 
-_PIECE = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, "
-          "share int, task int, place bigint")
-_FLUSH = 50_000
+_COLUMNS = ("doc_id", "start", "length", "ids_crc32", "doc_tokens", "sequence_id", "offset")
+_TASK_BITS = 33  # sequences of one task are numbered in the low bits
+_FLUSH_ROWS, _FLUSH_TOKENS = 20_000, 4_000_000
 
 
-def _pieces(content: str, end_id: int, capacity: int, with_ids: bool):
-    """Cuts documents into pieces; ``share`` is the class n and ``place`` the piece's number in its task and class."""
-    lengths = [capacity >> k for k in range(capacity.bit_length())]
-    schema = pa.schema([(name, {"bigint": pa.int64(), "int": pa.int32()}[kind]) for name, kind in
-                        (column.split() for column in _PIECE.split(", "))])
-    if with_ids:
-        schema = schema.append(pa.field("ids", pa.list_(pa.int32())))
+class Piece(NamedTuple):
+    """Consecutive tokens of one document; ``start`` tokens come before them."""
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    doc_id: int | None
+    start: int
+    ids: np.ndarray
+    doc_tokens: int
+
+    def cut(self, length: int) -> tuple[Piece, Piece | None]:
+        """The first ``length`` tokens, and what is left of the piece, if anything."""
+        if len(self.ids) <= length:
+            return self, None
+        return self._replace(ids=self.ids[:length]), self._replace(start=self.start + length, ids=self.ids[length:])
+
+
+def _size(pieces: list[Piece]) -> int:
+    return sum(len(p.ids) for p in pieces)
+
+
+def fill_sequences(documents: Iterable[Piece], capacity: int) -> Iterator[list[Piece]]:
+    """Sequences of exactly ``capacity`` tokens, then at most one more for each smaller power of two."""
+    classes: dict[int, list[Piece]] = defaultdict(list)
+    roomy: list[Piece] = []  # the sequence that has all documents of its class and still room
+    for document in documents:
+        rest: Piece | None = document
+        if roomy:
+            head, rest = document.cut(capacity - _size(roomy))
+            roomy.append(head)
+            if _size(roomy) == capacity:
+                yield roomy
+                roomy = []
+        while rest and len(rest.ids) >= capacity:
+            head, rest = rest.cut(capacity)
+            yield [head]
+        if rest:
+            if rest.start:
+                rest = rest._replace(ids=rest.ids.copy())  # lets go of the long document it ends
+            share = capacity // len(rest.ids)
+            classes[share].append(rest)
+            if len(classes[share]) == share:
+                roomy = classes.pop(share)
+                if _size(roomy) == capacity:
+                    yield roomy
+                    roomy = []
+    left = roomy + [piece for share in sorted(classes) for piece in classes[share]]
+    yield from _fill_exactly(left, capacity)
+
+
+def _fill_exactly(pieces: list[Piece], capacity: int) -> Iterator[list[Piece]]:
+    """The pieces in their order, cut wherever a sequence is full; the last sequences are powers of two long."""
+    total = _size(pieces)
+    powers = [1 << bit for bit in reversed(range(capacity.bit_length())) if (total % capacity) >> bit & 1]
+    queue = iter(pieces)
+    rest = None
+    for length in [capacity] * (total // capacity) + powers:
+        sequence: list[Piece] = []
+        while length:
+            head, rest = (rest or next(queue)).cut(length)
+            sequence.append(head)
+            length -= len(head.ids)
+        yield sequence
+
+
+def _packer(content: str, end_id: int, capacity: int, with_ids: bool):
+    """Encodes the documents of a task and gives the rows of its sequences."""
+    schema = pa.schema([(name, pa.int64()) for name in _COLUMNS] + ([("ids", pa.list_(pa.int32()))] if with_ids else []))
+
+    def documents(batches: Iterable[pa.RecordBatch]) -> Iterator[Piece]:
         encode = text_encoder(content)
-        task = TaskContext.get().partitionId()
-        places = dict.fromkeys(lengths, 0)
-        rows: list[tuple] = []
         for batch in batches:
             for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1)):
                 ids = np.append(encode(text.as_py() or ""), np.uint32(end_id)).astype("<u4")
-                start = 0
-                while start < len(ids):
-                    length = min(capacity, 1 << ((len(ids) - start).bit_length() - 1))
-                    piece = ids[start:start + length]
-                    row = (doc_id, start, length, zlib.crc32(piece), len(ids), capacity // length, task, places[length])
-                    rows.append((*row, piece.astype(np.int32)) if with_ids else row)
-                    places[length] += 1
-                    start += length
-                if len(rows) >= _FLUSH:
-                    yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
-                    rows = []
+                yield Piece(doc_id, 0, ids, len(ids))
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows: list[tuple] = []
+        tokens = 0
+
+        def batch() -> pa.RecordBatch:
+            return pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+
+        first = TaskContext.get().partitionId() << _TASK_BITS
+        for number, sequence in enumerate(fill_sequences(documents(batches), capacity), first):
+            offset = 0
+            for doc_id, start, ids, doc_tokens in sequence:
+                row = (doc_id, start, len(ids), zlib.crc32(ids), doc_tokens, number, offset)
+                rows.append((*row, ids.astype(np.int32)) if with_ids else row)
+                offset += len(ids)
+            tokens += offset
+            if len(rows) >= _FLUSH_ROWS or tokens >= _FLUSH_TOKENS:
+                yield batch()
+                rows, tokens = [], 0
         if rows:
-            yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(zip(*rows), schema)], schema=schema)
+            yield batch()
 
-    return cut
+    return pack
 
 
 def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 2048, with_ids: bool = False,
@@ -67,35 +133,12 @@ def pack_documents(docs: DataFrame, tokenizer: str, end_id: int, capacity: int =
     ``(id, start, length, ids_crc32, doc_tokens, sequence_id, offset)`` and, on request, the ``ids``
     themselves. A null text is an empty one and gives the closing id alone. Repeated rows and rows without
     an id are packed like others. Extra columns of ``docs`` are ignored; an empty table gives no pieces.
+
+    One pass without a shuffle: a sequence lies within one partition, so a repeated task gives it again.
+    The result is computed anew whenever it is read; store it to read it more than once.
     """
     if capacity < 1 or capacity & (capacity - 1):
         raise ValueError(f"capacity must be a power of two, not {capacity}")
     texts = docs.select(F.col(id_col).cast("bigint").alias("doc_id"), F.col(text_col).alias("text"))
-    schema = _PIECE + (", ids array<int>" if with_ids else "")
-    pieces = stored(texts.mapInArrow(_pieces(tokenizer, end_id, capacity, with_ids), schema), "packing-pieces")
-
-    # One row per task and class: how many pieces fill sequences of their own, and what is left.
-    counts = pieces.groupBy("share", "task").agg(F.count(F.lit(1)).alias("n")).select(
-        "share", "task", (F.col("n") - F.col("n") % F.col("share")).alias("full"), (F.col("n") % F.col("share")).alias("spare"))
-    earlier = Window.partitionBy("share").orderBy("task").rowsBetween(Window.unboundedPreceding, -1)
-    whole = Window.partitionBy("share")
-    counts = counts.select(
-        "share", "task", "full", F.coalesce(F.sum("full").over(earlier), F.lit(0)).alias("full_before"),
-        (F.sum("full").over(whole) + F.coalesce(F.sum("spare").over(earlier), F.lit(0))).alias("spare_before"),
-        (F.sum("full").over(whole) + F.sum("spare").over(whole)).alias("total"))
-    number = F.when(F.col("place") < F.col("full"), F.col("full_before") + F.col("place")).otherwise(
-        F.col("spare_before") + F.col("place") - F.col("full"))
-    numbered = pieces.join(sent_if_small(counts, "packing-counts"), ["share", "task"]).withColumn("number", number)
-
-    # Sequences hold ``share`` pieces. Those after the last full one are split where the binary digits of
-    # the total say, so that each holds a power of two.
-    tail = F.col("total") - F.col("total") % F.col("share")
-    digit = F.floor(F.log2(F.col("number").bitwiseXOR(F.col("total")).cast("double"))).cast("int")
-    split = F.expr("(total div shiftleft(1L, digit + 1)) * shiftleft(1L, digit + 1)")
-    first = F.when(F.col("number") < tail, F.col("number") - F.col("number") % F.col("share")).otherwise(split)
-    placed = numbered.withColumn("digit", digit).withColumn("first", first)
-    classes = capacity.bit_length()
-    return placed.select(
-        F.col("doc_id").alias(id_col), "start", "length", "ids_crc32", "doc_tokens",
-        (F.col("first") * classes + F.log2("share").cast("int")).alias("sequence_id"),
-        ((F.col("number") - F.col("first")) * F.col("length")).alias("offset"), *(["ids"] if with_ids else []))
+    schema = ", ".join(f"{name} bigint" for name in _COLUMNS) + (", ids array<int>" if with_ids else "")
+    return texts.mapInArrow(_packer(tokenizer, end_id, capacity, with_ids), schema).withColumnRenamed("doc_id", id_col)

@@ -37,12 +37,6 @@ def salted_lookup(rows: DataFrame, groups: DataFrame, keys: list[str], spread: C
     return dealt.join(copies, [*keys, "_salt"], "left").drop("_salt")
 
 
-def sent_if_small(df: DataFrame, name: str, rows: int = 100_000) -> DataFrame:
-    """``df``, stored; hinted for broadcast only if it holds at most ``rows`` rows."""
-    table = stored(df, name)
-    return F.broadcast(table) if few(table, rows) else table
-
-
 def sorted_runs(batches: Iterable[pa.RecordBatch], keys: list[str]) -> Iterator[pa.Table]:
     """Rows that share ``keys``, from batches sorted by them; a run may span several batches."""
     held: list[pa.RecordBatch] = []

@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 from tokenizers import Tokenizer
 
-from tessera.llm.packing import pack_documents
+from tessera.llm.packing import Piece, fill_sequences, pack_documents
 from tessera.llm.tokens import read_tokenizer
 
 SCHEMA = "doc_id bigint, text string, length string, share string"
@@ -48,3 +48,18 @@ def test_empty_table_and_wrong_capacity(spark):
     assert pack_documents(docs, content, end_id=1).count() == 0
     with pytest.raises(ValueError):
         pack_documents(docs, content, end_id=1, capacity=1000)
+
+
+def test_documents_that_fit_stay_whole_but_for_one_a_sequence():
+    lengths = [int(n) for n in np.random.default_rng(5).integers(1, 3000, 5000)]
+    documents = [Piece(i, 0, np.zeros(n, "<u4"), n) for i, n in enumerate(lengths)]
+    sequences = list(fill_sequences(iter(documents), 2048))
+    cuts = sum(len(pieces) for pieces in sequences) - len(documents)
+    assert sum(len(p.ids) for pieces in sequences for p in pieces) == sum(lengths)
+    assert cuts <= len(sequences)
+    assert len(sequences) <= sum(lengths) // 2048 + 11
+
+
+def test_a_class_fills_sequences_with_its_fixed_count():
+    documents = [Piece(i, 0, np.zeros(n, "<u4"), n) for i, n in enumerate([32, 16, 64, 16, 32, 16, 16])]
+    assert [[p.doc_id for p in pieces] for pieces in fill_sequences(documents, 64)] == [[2], [0, 4], [1, 3, 5, 6]]
