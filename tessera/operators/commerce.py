@@ -11,7 +11,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tessera.functions import utc_date
+from tessera.functions import safe_ratio, utc_date
 from tessera.operators.cleaning import CLEAN_EVENTS_SQL
 from tessera.operators.dims import DIM_PRODUCT_SQL
 from tessera.operators.joins import spread_join
@@ -68,6 +68,24 @@ def customer_cohorts(events: DataFrame) -> DataFrame:
                          (F.col("active_customers") / size).alias("retention_rate"))
 
 
+def declining_customers(events: DataFrame, as_of: str, weeks: int = 3) -> DataFrame:
+    """Customers whose last week before ``as_of`` (a UTC date) had at most half the events of their usual week.
+
+    The usual week is the mean of up to ``weeks`` weeks before the last one, from the customer's first active week
+    among them. Customers without events in those weeks have no usual week and are left out.
+    """
+    days_ago = F.date_diff(F.lit(as_of).cast("date"), utc_date("event_timestamp"))
+    recent = events.select("user_id", "event_timestamp", F.floor((days_ago - 1) / 7).alias("_week")).where(
+        F.col("_week").between(0, weeks))
+    per_user = recent.groupBy("user_id").agg(
+        F.count_if(F.col("_week") == 0).alias("recent_events"),
+        safe_ratio(F.count_if(F.col("_week") > 0), F.max("_week")).alias("usual_events"),
+        F.max("event_timestamp").alias("last_event"))
+    return per_user.where(F.col("recent_events") * 2 <= F.col("usual_events")).select(
+        "user_id", "recent_events", "usual_events", (F.col("recent_events") / F.col("usual_events") - 1).alias("change"),
+        "last_event")
+
+
 def level_bounds(customers: DataFrame, value: str, total: int) -> list:
     """The values that a customer must exceed to reach level 2, 3, ... ``LEVELS``.
 
@@ -164,6 +182,18 @@ select cohort_week, ((week - cohort_week) // 7)::int as week_number, any_value(c
 from w join c using (user_id) join s using (cohort_week) group by 1, 2
 """
 
+DECLINING_CUSTOMERS_SQL = f"""
+with e as (
+  select user_id, event_timestamp, date '2025-07-01' - cast(timezone('UTC', event_timestamp) as date) as days_ago
+  from ({CLEAN_EVENTS_SQL})),
+u as (
+  select user_id, count(*) filter (days_ago <= 7) as recent_events,
+         count(*) filter (days_ago > 7) / nullif((max(days_ago) - 1) // 7, 0) as usual_events, max(event_timestamp) as last_event
+  from e where days_ago between 1 and 28 group by 1)
+select user_id, recent_events, usual_events, recent_events / usual_events - 1 as change, last_event
+from u where recent_events <= usual_events / 2
+"""
+
 CUSTOMER_SEGMENTS_SQL = f"""
 with b as (
   select user_id, date '2025-07-01' - max(cast(timezone('UTC', event_timestamp) as date)) as recency_days,

@@ -45,6 +45,11 @@ def run_customer_cohorts(spark: SparkSession, source_dir: str) -> DataFrame:
     return commerce.customer_cohorts(cleaned_events(spark, source_dir))
 
 
+def run_declining_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Customers for a retention campaign: their activity in the last week fell to half of their usual or less."""
+    return commerce.declining_customers(cleaned_events(spark, source_dir), SEGMENTS_AS_OF)
+
+
 def run_customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
     """Buyers scored from 1 to 5 by recency, frequency and value of their purchases."""
     purchases = _purchases(spark, source_dir)

@@ -15,6 +15,7 @@ CASES = [
     (jobs.run_clean_bronze, cleaning.CLEAN_BRONZE_SQL),
     (jobs.run_category_sales, commerce.CATEGORY_SALES_SQL),
     (jobs.run_customer_cohorts, commerce.CUSTOMER_COHORTS_SQL),
+    (jobs.run_declining_customers, commerce.DECLINING_CUSTOMERS_SQL),
     (jobs.run_customer_segments, commerce.CUSTOMER_SEGMENTS_SQL),
     (jobs.run_purchase_funnel, commerce.PURCHASE_FUNNEL_SQL),
 ]
@@ -76,6 +77,16 @@ def test_funnel_follows_the_order_of_events(spark):
     assert (r.category, r.viewed, r.clicked, r.purchased) == ("TOYS", 5, 4, 2)
 
 
+def test_decline_is_measured_against_the_weeks_since_the_first_active_one(spark):
+    # Events per customer and day of June; the last week before July starts on the 24th.
+    days = {"fell": [10] * 4 + [17] * 4 + [24] * 2, "steady": [10] * 4 + [17] * 4 + [24] * 3, "gone": [17], "new": [24],
+            "before": [2] * 9 + [17] * 2 + [30] * 2}
+    events = spark.createDataFrame([(u, at(12, d)) for u, all_days in days.items() for d in all_days],
+                                   "user_id string, event_timestamp timestamp")
+    got = {r.user_id: (r.recent_events, r.usual_events, r.change) for r in commerce.declining_customers(events, "2025-07-01").collect()}
+    assert got == {"fell": (2, 4.0, -0.5), "gone": (0, 1.0, -1.0)}
+
+
 def test_empty_click_stream(spark, tiny):
     events = cleaning.clean_events(spark.read.parquet(f"{tiny}/bronze_user_events.parquet").where(F.lit(False)))
     products = spark.read.parquet(f"{tiny}/bronze_products.parquet")
@@ -83,3 +94,4 @@ def test_empty_click_stream(spark, tiny):
     assert commerce.customer_segments(purchases, "2025-07-01").isEmpty()
     assert commerce.category_sales(purchases).isEmpty()
     assert commerce.customer_cohorts(events).isEmpty()
+    assert commerce.declining_customers(events, "2025-07-01").isEmpty()
