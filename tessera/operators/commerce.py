@@ -45,8 +45,9 @@ def priced_purchases(events: DataFrame, products: DataFrame) -> DataFrame:
     """Every purchase with the price and category valid when it was made, both NULL if its product has none."""
     purchases = events.where("event_type = 'purchase'").select("event_id", "user_id", "product_id", "event_timestamp")
     valid = F.expr("(valid_from is null or valid_from <= event_timestamp) and (valid_to is null or event_timestamp < valid_to)")
-    return spread_join(purchases, price_periods(products), ["product_id"], ["event_id"], condition=valid).drop(
-        "valid_from", "valid_to")
+    # Copied for every salt, the prices need far more memory than Spark expects: a merge join never holds them all.
+    prices = price_periods(products).hint("merge")
+    return spread_join(purchases, prices, ["product_id"], ["event_id"], condition=valid).drop("valid_from", "valid_to")
 
 
 def category_sales(purchases: DataFrame) -> DataFrame:

@@ -67,6 +67,14 @@ def test_purchases_take_the_price_of_their_time(spark):
     assert got == {"before": 10.0, "first": 10.0, "second": 20.0, "last": 20.0, "none": None}
 
 
+def test_prices_copied_for_every_salt_are_not_sent_whole_to_every_task(spark, tiny):
+    events = cleaning.clean_events(spark.read.parquet(f"{tiny}/bronze_user_events.parquet"))
+    purchases = commerce.priced_purchases(events, spark.read.parquet(f"{tiny}/bronze_products.parquet"))
+    assert purchases.count() > 0
+    plan = purchases._jdf.queryExecution().executedPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_funnel_follows_the_order_of_events(spark):
     journeys = {"a": "vcp", "b": "cvp", "c": "cvcp", "d": "pvc", "e": "cp", "f": "cvpc"}
     kinds = {"v": "view", "c": "click", "p": "purchase"}
