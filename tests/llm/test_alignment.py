@@ -2,6 +2,8 @@
 
 import hashlib
 import os
+import random
+import time
 from collections import Counter
 
 import pytest
@@ -91,3 +93,20 @@ def test_parts_give_the_ids_of_whole_texts(texts, size):
 def test_empty_table(spark):
     docs = spark.createDataFrame([], SCHEMA)
     assert alignment.align_documents(docs, read_tokenizer(A), read_pieces(B)).isEmpty()
+
+
+def test_new_words_cost_little_more_than_their_tokens():
+    """Processor time of the alignment against that of the two tokenizers alone."""
+    rng = random.Random(5)
+    # Made up for the test: words that hardly ever repeat.
+    texts = [" ".join("".join(rng.choices("abdeilmnorst", k=9)) for _ in range(20_000)) for _ in range(10)]
+    aligner = alignment.Aligner(read_tokenizer(A), read_pieces(B))
+
+    def seconds(work):
+        start = time.process_time()
+        for text in texts:
+            work(text)
+        return time.process_time() - start
+
+    tokens = lambda text: (aligner.encode_a(" " + text), aligner.model_b.encode(text))
+    assert min(seconds(aligner.align) for _ in range(3)) < 2 * min(seconds(tokens) for _ in range(3))
