@@ -58,3 +58,22 @@ def test_no_labels_rejects_nothing(spark, corpus):
     model = toxicity.fit(docs, docs.select("doc_id", "toxic").where(F.lit(False)))
     assert toxicity.drop_toxic(docs, model).count() == docs.count()
     assert toxicity.score(docs.where(F.lit(False)), model).count() == 0
+
+
+def test_very_long_texts_are_learnt(spark, corpus):
+    docs, _ = corpus
+    rng = random.Random(4)
+    filler = lambda n: " ".join(rng.choices(toxicity.LANGUAGES["en"].split(), k=n))
+    rows = [(5000 + i, filler(50) + (" dreckfink " if i % 2 else " rain ") + "x" * 21_000, "clash", i % 2) for i in range(200)]
+    known = docs.where("doc_id < 1000").unionByName(spark.createDataFrame(rows, SCHEMA))
+    model = toxicity.fit(known, known.select("doc_id", "toxic"))
+    pairs = [(i, filler(50) + (" dreckfink " if i % 2 else " rain ") + filler(20), "clash", i % 2) for i in range(40)]
+    got = {r.doc_id: r.score for r in toxicity.score(spark.createDataFrame(pairs, SCHEMA), model).collect()}
+    assert min(got[i] for i in got if i % 2) > max(got[i] for i in got if not i % 2)
+
+
+def test_parts_learn_together(spark, corpus):
+    docs, _ = corpus
+    model = toxicity.fit(docs, docs.where("doc_id < 1000").select("doc_id", "toxic"), part_bytes=300_000)
+    found = toxicity.score(docs, model).join(docs.select("doc_id", "toxic"), "doc_id").where("doc_id >= 1000").collect()
+    assert sum((r.score >= toxicity.THRESHOLD) == bool(r.toxic) for r in found) >= 475
