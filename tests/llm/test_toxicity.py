@@ -2,6 +2,8 @@
 
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -77,3 +79,16 @@ def test_parts_learn_together(spark, corpus):
     model = toxicity.fit(docs, docs.where("doc_id < 1000").select("doc_id", "toxic"), part_bytes=300_000)
     found = toxicity.score(docs, model).join(docs.select("doc_id", "toxic"), "doc_id").where("doc_id >= 1000").collect()
     assert sum((r.score >= toxicity.THRESHOLD) == bool(r.toxic) for r in found) >= 475
+
+
+def test_a_start_holds_only_changed_weights():
+    texts, labels = ["you moron", "the calm house", "old scum", "rain in the garden"], [1, 0, 1, 0]
+    (found,) = toxicity._start([pa.RecordBatch.from_arrays([pa.array(texts), pa.array(labels, pa.int32())], ["_text", "_label"])])
+    assert found.nbytes < 100_000
+    model, past = toxicity.untrained()
+    toxicity.train(model, past, toxicity._examples(texts, labels), epochs=8)
+    again, sums = toxicity.untrained()
+    toxicity._update(vars(again), pa.Table.from_batches([found]), toxicity._WEIGHTS)
+    toxicity._update(sums, pa.Table.from_batches([found]), toxicity._SUMS)
+    for name, values in past.items():
+        assert np.array_equal(getattr(again, name), getattr(model, name)) and np.array_equal(sums[name], values)
